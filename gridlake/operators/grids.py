@@ -84,26 +84,25 @@ def extract_table(df: DataFrame, html_col: str = "html") -> DataFrame:
     Adds ``has_table``, ``has_nested``, ``headers``, ``rows`` (every row after the
     first) and ``rows_seen``.  Headers and rows are null without a table or with a
     nested one.  The page is cleaned once; later steps read only the table text.
+
+    The grid leaves the page through a one-row generator.  Catalyst does not push a
+    filter on a generator's output below the generator, so a later filter such as
+    ``error IS NULL`` is evaluated on the finished grid instead of being rewritten
+    into the page parse (which would repeat the parse once per reference).
     """
     keep = [c for c in df.columns if c != html_col]
     tabled = df.select(*keep, html.first_table(html.strip_hidden(F.col(html_col))).alias("_table"))
     table = F.col("_table")
-    has_table = table.isNotNull() & (table != "")
-    flagged = tabled.select(
-        *keep, "_table",
-        F.coalesce(has_table, F.lit(False)).alias("has_table"),
-        F.coalesce(has_table & html.has_nested_table(table), F.lit(False)).alias("has_nested"),
-    )
-    readable = F.col("has_table") & ~F.col("has_nested")
-    split = flagged.select(
-        *keep, "has_table", "has_nested",
+    has_table = F.coalesce(table.isNotNull() & (table != ""), F.lit(False))
+    has_nested = F.coalesce(has_table & html.has_nested_table(table), F.lit(False))
+    readable = has_table & ~has_nested
+    grid = F.struct(
+        has_table.alias("has_table"),
+        has_nested.alias("has_nested"),
         F.when(readable, html.header_texts(table)).alias("headers"),
-        F.when(readable, html.table_rows(table)).alias("_trs"),
-    )
-    gridded = split.select(
-        *keep, "has_table", "has_nested", "headers",
-        html.row_cells(F.col("_trs")).alias("rows"),
+        F.when(readable, html.row_cells(html.table_rows(table))).alias("rows"),
     )
+    gridded = tabled.select(*keep, F.inline(F.array(grid)))
     return gridded.withColumn("rows_seen", F.when(F.col("rows").isNotNull(), F.size("rows")))
 
 

@@ -27,7 +27,7 @@ def with_previous(df: DataFrame, key: str, bucket: Column, order: list[str],
     that order.  Rows of a key-bucket are ordered in one task; the last row of each
     bucket is found with a grouped max and handed to the next bucket of the key.
     """
-    fields = [*order, *carry]
+    fields = list(dict.fromkeys([*order, *carry]))
     b = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     local = b.withColumn("_prev", F.lag(F.struct(*fields)).over(w))
