@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions import dates, html
-from gridlake.session import small_side
+from gridlake.session import small_side, spread
 
 # Rejection reasons, in the order they are checked; the first that applies wins.
 ERROR_CODES = ("no_table", "nested_table", "no_headers", "ambiguous_headers",
@@ -91,7 +91,7 @@ def extract_table(df: DataFrame, html_col: str = "html") -> DataFrame:
     into the page parse (which would repeat the parse once per reference).
     """
     keep = [c for c in df.columns if c != html_col]
-    tabled = df.select(*keep, html.first_table(html.strip_hidden(F.col(html_col))).alias("_table"))
+    tabled = spread(df).select(*keep, html.first_table(html.strip_hidden(F.col(html_col))).alias("_table"))
     table = F.col("_table")
     has_table = F.coalesce(table.isNotNull() & (table != ""), F.lit(False))
     has_nested = F.coalesce(has_table & html.has_nested_table(table), F.lit(False))

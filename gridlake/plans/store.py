@@ -25,6 +25,12 @@ from gridlake.session import small_side
 
 DAY = ("source", "snapshot_date")
 
+# Folders of the history, status and quarantine tables: one per day, with the rows
+# of a day sorted by source, so a day rebuild prunes folders by date and row groups
+# by source.  Per-source folders would multiply the files of every write by the
+# number of sources.
+LOG_PARTITION = ("snapshot_date",)
+
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("capture_id", T.LongType()),
     T.StructField("captured_at", T.TimestampType()),
@@ -61,8 +67,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """``df`` rebalanced on its partition columns before a partitioned write.
+
+    Each task then writes few partition folders, so a day is a few files instead of
+    one per task; adaptive execution splits a day too large for one task and merges
+    small ones.  Rows are sorted by source inside each task.
+    """
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, "source")
+
+
 def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
-               key: str = "capture_id", partition_by: tuple[str, ...] = DAY) -> None:
+               key: str = "capture_id", partition_by: tuple[str, ...] = LOG_PARTITION) -> None:
     """Append the rows of ``batch`` whose ``key`` the table at ``path`` lacks.
 
     Only the key and partition columns of the existing table are read, restricted to
@@ -75,7 +91,7 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: T.Struc
         existing = (spark.read.schema(schema).parquet(path).select(*partition_by, key)
                     .join(touched, list(partition_by), "left_semi"))
         rows = rows.join(existing, [*partition_by, key], "left_anti")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    balanced(rows, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_days(frame: DataFrame, path: str) -> None:
@@ -85,7 +101,9 @@ def overwrite_days(frame: DataFrame, path: str) -> None:
     replaces nothing.
     """
     cols = [f.name for f in SNAPSHOT_SCHEMA.fields]
-    (frame.select(*cols).write.mode("overwrite")
+    # One task per day: a day is one table, so its rows are bounded.
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (frame.select(*cols).repartition(tasks, *DAY).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*DAY).parquet(path))
 

@@ -66,6 +66,19 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over every core when it has fewer partitions than cores.
+
+    A small input file scans as one split, which would leave all but one core idle
+    during a CPU-heavy step such as parsing pages.  A large input already scans in
+    many splits and is returned unchanged, so nothing is shuffled there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from there."""
     shared_root(df.sparkSession)
