@@ -39,13 +39,13 @@ def path_date(path: Column, folder: str) -> Column:
     """Date of the ``<folder>/YYYY/MM/DD/`` part of a path, null when absent."""
     parts = F.regexp_extract(path, rf"(?:^|/){folder}/([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})/", 0)
     digits = F.regexp_extract(parts, r"([0-9]{4})/([0-9]{2})/([0-9]{2})", 0)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyy/MM/dd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyy/MM/dd"))
 
 
 def file_name_date(path: Column, ext: str) -> Column:
     """Date in a file name ending ``_YYYY-MM-DD.<ext>``, null when absent."""
     digits = F.regexp_extract(path, rf"_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.{ext}$", 1)
-    return F.when(digits != "", F.try_to_date(digits, F.lit("yyyy-MM-dd")))
+    return F.when(digits != "", F.try_to_date(digits, "yyyy-MM-dd"))
 
 
 def file_prefix(path: Column, ext: str) -> Column:

@@ -40,21 +40,39 @@ def with_previous(df: DataFrame, key: str, bucket: Column, order: list[str],
     return joined.select(*df.columns, *[prev[c].alias(f"{prefix}{c}") for c in carry])
 
 
-def with_running_max_before(df: DataFrame, key: str, bucket: Column, order_micros: Column,
-                            value: str, out: str) -> DataFrame:
-    """Add ``out``: the max of ``value`` over rows of ``key`` strictly earlier in order.
+def with_running_agg(df: DataFrame, key: str, day: Column, order_micros: Column, value: str,
+                     out: str, agg: str = "max", inclusive: bool = False,
+                     later: bool = False) -> DataFrame:
+    """Add ``out``: the max (or min) of ``value`` over other rows of ``key`` before each row.
 
-    ``order_micros`` is a long; rows with equal order are not earlier than each other.
-    ``bucket`` must never decrease along the order.
+    "Before" follows ``order_micros`` (a long); with ``later`` it means after.  With
+    ``inclusive`` rows of equal order count too.  ``day`` is the calendar day of the
+    same instant, used as the bucket; it never decreases along the order.  Null
+    values are skipped, so rows that only ask (value null) can be mixed with rows
+    that answer, which makes this an as-of lookup.
     """
-    b = df.withColumn("_bucket", bucket).withColumn("_ord", order_micros)
+    sign = -1 if later else 1
+    fn = F.max if agg == "max" else F.min
+    pick = F.greatest if agg == "max" else F.least
+    b = (df.withColumn("_bucket", F.unix_date(day) * sign)
+         .withColumn("_ord", order_micros * sign))
     w = (Window.partitionBy(key, "_bucket").orderBy("_ord")
-         .rangeBetween(Window.unboundedPreceding, -1))
-    local = b.withColumn("_local", F.max(value).over(w))
-    per_bucket = b.groupBy(key, "_bucket").agg(F.max(value).alias("_bmax"))
+         .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    local = b.withColumn("_local", fn(value).over(w))
+    per_bucket = b.groupBy(key, "_bucket").agg(fn(value).alias("_bval"))
     earlier = per_bucket.withColumn(
-        "_earlier", F.max("_bmax").over(Window.partitionBy(key).orderBy("_bucket")
-                                        .rowsBetween(Window.unboundedPreceding, -1))
+        "_earlier", fn("_bval").over(Window.partitionBy(key).orderBy("_bucket")
+                                     .rowsBetween(Window.unboundedPreceding, -1))
     ).select(key, "_bucket", "_earlier")
     joined = local.join(small_side(earlier), [key, "_bucket"], "left")
-    return joined.select(*df.columns, F.greatest("_local", "_earlier").alias(out))
+    return joined.select(*df.columns, pick("_local", "_earlier").alias(out))
+
+
+def with_running_max_before(df: DataFrame, key: str, bucket: Column, order_micros: Column,
+                            value: str, out: str) -> DataFrame:
+    """Add ``out``: the max of ``value`` over rows of ``key`` strictly earlier in order.
+
+    ``order_micros`` is a long; rows with equal order are not earlier than each other.
+    ``bucket`` is the day of the ordering instant.
+    """
+    return with_running_agg(df, key, bucket, order_micros, value, out)

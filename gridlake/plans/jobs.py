@@ -9,14 +9,19 @@ they stored, read back; the others return a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.operators import captures as C
 from gridlake.operators import composition as M
+from gridlake.operators import dimensions as D
+from gridlake.operators import gridfiles as GF
+from gridlake.operators import legacy as L
+from gridlake.operators import runs as R
 from gridlake.operators import grids as G
 from gridlake.operators.snapshots import snapshot_table
 from gridlake.plans import ingest as I
 from gridlake.plans import store
-from gridlake.session import job_folder
+from gridlake.session import cut_lineage, job_folder
 from gridlake.sources import tables
 
 
@@ -230,3 +235,92 @@ def current_composition(spark: SparkSession, root: str) -> DataFrame:
 
 def weight_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return M.weight_anomalies(snapshots(spark, root))
+
+
+# The old versioned store ------------------------------------------------------------
+
+def import_legacy_store(spark: SparkSession, root: str) -> DataFrame:
+    return L.import_legacy_store(tables.read_legacy_objects(spark, root),
+                                 tables.read_page_sources(spark, root))
+
+
+def legacy_versions(spark: SparkSession, root: str) -> DataFrame:
+    return L.legacy_versions(tables.read_legacy_objects(spark, root))
+
+
+def legacy_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    return L.legacy_reconcile(import_legacy_store(spark, root), snapshots(spark, root))
+
+
+def unified_daily_history(spark: SparkSession, root: str) -> DataFrame:
+    return L.unified_daily_history(snapshots(spark, root), import_legacy_store(spark, root))
+
+
+# Stored JSON grid files ---------------------------------------------------------------
+
+def import_grid_files(spark: SparkSession, root: str) -> DataFrame:
+    """Type the last write of each source-day into the partitioned snapshot layout.
+
+    Failing winners are written to a quarantine table beside it; the typed rows are
+    returned as stored.
+    """
+    files = tables.read_grid_files(spark, root)
+    checked = cut_lineage(GF.checked_winners(files, tables.read_page_sources(spark, root)))
+    out = job_folder(spark, "grid_import")
+    (checked.filter(F.col("error").isNotNull())
+     .select("source", "snapshot_date", "file_id", "path", "written_at", "error")
+     .write.parquet(f"{out}/quarantine"))
+    typed = GF.typed_rows(checked.filter(F.col("error").isNull()), keys=GF.GRID_FILE_KEYS)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (typed.repartition(tasks, "source", "snapshot_date").write
+     .partitionBy("source", "snapshot_date").parquet(f"{out}/snapshots"))
+    stored = spark.read.parquet(f"{out}/snapshots")
+    return stored.select(*GF.GRID_FILE_KEYS, "row_pos", *GF.RECORD_NAMES)
+
+
+def grid_file_versions(spark: SparkSession, root: str) -> DataFrame:
+    return GF.grid_file_versions(tables.read_grid_files(spark, root))
+
+
+def grid_file_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Failing grid writes, written as a quarantine table and read back."""
+    out = job_folder(spark, "grid_quarantine")
+    GF.grid_file_errors(tables.read_grid_files(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def grid_path_dates(spark: SparkSession, root: str) -> DataFrame:
+    return GF.grid_path_dates(tables.read_grid_files(spark, root))
+
+
+# The fetch log -------------------------------------------------------------------------
+
+def run_monitor_daily(spark: SparkSession, root: str) -> DataFrame:
+    return R.run_monitor_daily(tables.read_run_log(spark, root))
+
+
+def run_timeouts(spark: SparkSession, root: str) -> DataFrame:
+    return R.run_timeouts(tables.read_run_log(spark, root))
+
+
+def parse_run_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return R.parse_run_bodies(tables.read_run_log(spark, root))
+
+
+def run_capture_match(spark: SparkSession, root: str) -> DataFrame:
+    return R.run_capture_match(tables.read_run_log(spark, root), tables.read_captures(spark, root))
+
+
+def composition_asof(spark: SparkSession, root: str) -> DataFrame:
+    good = G.good(_grids(spark, root)).select("capture_id", "source", "captured_at")
+    return R.composition_asof(tables.read_run_log(spark, root), good)
+
+
+# Ticker dimensions -----------------------------------------------------------------------
+
+def issuer_groups(spark: SparkSession, root: str) -> DataFrame:
+    return D.issuer_groups(snapshots(spark, root))
+
+
+def ticker_dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
+    return D.ticker_dimension_scd2(snapshots(spark, root))
