@@ -142,7 +142,7 @@ def ingest_status(grid_df: DataFrame) -> DataFrame:
     day.  ``body`` is the JSON result, with ``parquetKey`` on success only.
     """
     keys = G.distinct_captures(grid_df.select(
-        "capture_id", *DAY, "file_prefix", "error", "rows_seen", "rows_kept"))
+        "capture_id", *DAY, "captured_at", "file_prefix", "error", "rows_seen", "rows_kept"))
     winners = day_summary(grid_df).select(F.col("winner_id").alias("capture_id"),
                                           F.lit(True).alias("_won"))
     ok = F.col("error").isNull()
@@ -150,7 +150,7 @@ def ingest_status(grid_df: DataFrame) -> DataFrame:
     message = F.when(ok, F.lit("Snapshot stored")).otherwise(
         F.concat(F.lit("Capture rejected: "), F.col("error")))
     out = keys.join(winners, "capture_id", "left").select(
-        "capture_id", *DAY,
+        "capture_id", *DAY, "captured_at",
         F.when(ok, 200).otherwise(500).alias("status_code"),
         F.when(ok, "success").otherwise("error").alias("status"),
         F.col("error").alias("error_code"),
