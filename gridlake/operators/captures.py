@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from gridlake.functions import dates
 from gridlake.functions.numbers import is_fallback, normalize_separators, parse_number
 from gridlake.operators import grids as G
-from gridlake.operators.ordered import utc_day, with_previous, with_running_max_before
+from gridlake.operators.ordered import (utc_day, with_previous, with_running_agg,
+                                        with_running_max_before)
 from gridlake.operators.records import typed_rows, SNAPSHOT_COLUMNS
 from gridlake.operators.snapshots import DAY, day_summary
 
@@ -323,3 +324,42 @@ def duplicate_content_captures(captures: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_captures") >= 2).select(
         "source", "first_capture_id", "capture_ids", "n_captures", "first_captured_at",
         "last_captured_at")
+
+
+def failure_streaks(outcomes: DataFrame, min_failures: int = 3) -> DataFrame:
+    """Maximal runs of at least ``min_failures`` consecutive failed captures per source.
+
+    ``outcomes`` holds one row per distinct capture: ``capture_id, source,
+    captured_at, failed``.  Captures are ordered by (captured_at, capture_id).  A
+    run of failures is keyed by the last good capture before it, found with a
+    day-bucketed running max (strictly earlier capture times) and, for captures
+    sharing one capture time, a window over those peers alone; the failures are
+    then grouped by source and key.  No window spans a whole source.
+    """
+    good_key = F.when(~F.col("failed"), F.struct("captured_at", "capture_id"))
+    o = outcomes.withColumn("_good", good_key)
+    earlier = with_running_agg(o, "source", utc_day(F.col("captured_at")),
+                               F.unix_micros("captured_at"), "_good", "_good_before")
+    peers = Window.partitionBy("source", "captured_at").orderBy("capture_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    keyed = earlier.withColumn("_run", F.greatest(F.col("_good_before"),
+                                                  F.max("_good").over(peers)))
+    runs = keyed.filter("failed").groupBy("source", "_run").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.min(F.struct("captured_at", "capture_id")).alias("_first"),
+        F.max(F.struct("captured_at", "capture_id")).alias("_last"),
+    )
+    return runs.filter(F.col("failures") >= min_failures).select(
+        "source",
+        F.col("_first.capture_id").alias("first_capture_id"),
+        F.col("_last.capture_id").alias("last_capture_id"),
+        "failures",
+        F.col("_first.captured_at").alias("started_at"),
+        F.col("_last.captured_at").alias("ended_at"),
+    )
+
+
+def capture_outcomes(grid_df: DataFrame) -> DataFrame:
+    """One row per distinct capture with whether it failed the checks."""
+    return G.distinct_captures(grid_df.select(
+        "capture_id", "source", "captured_at", F.col("error").isNotNull().alias("failed")))

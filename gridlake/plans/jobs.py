@@ -324,3 +324,8 @@ def issuer_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
     return D.ticker_dimension_scd2(snapshots(spark, root))
+
+
+def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of three or more consecutive failed captures per source."""
+    return C.failure_streaks(C.capture_outcomes(_grids(spark, root)))

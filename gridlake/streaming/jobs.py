@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridlake.operators import captures as C
 from gridlake.operators import composition as M
 from gridlake.operators import gridfiles as GF
 from gridlake.operators import runs as R
@@ -43,6 +44,15 @@ STATUS_COUNT_SCHEMA = T.StructType([
     T.StructField("window_date", T.DateType()),
 ])
 
+STREAK_SCHEMA = T.StructType([
+    T.StructField("first_capture_id", T.LongType()),
+    T.StructField("last_capture_id", T.LongType()),
+    T.StructField("failures", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+])
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("change", T.StringType()),
@@ -80,6 +90,7 @@ class CaptureStore(I.Store):
         super().__post_init__()
         self.status_counts = f"{self.root}/status_counts"
         self.alerts = f"{self.root}/alerts"
+        self.streaks = f"{self.root}/streaks"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
@@ -135,9 +146,29 @@ def refresh_alerts(spark: SparkSession, st: CaptureStore, touched: DataFrame) ->
                           .select(*[f.name for f in ALERT_SCHEMA.fields]), st.alerts, DAY)
 
 
+def refresh_streaks(spark: SparkSession, st: CaptureStore, touched: DataFrame) -> None:
+    """Recompute the failure streaks of the touched sources from the status table.
+
+    A late capture can split or join runs anywhere in a source's past, so a touched
+    source is recomputed whole; a source left without streaks gets an empty marker
+    row (null ids) that readers skip.
+    """
+    sources = small_side(touched.select("source").distinct())
+    status = (store.read_or_empty(spark, st.status, I.STATUS_SCHEMA)
+              .join(sources, "source", "left_semi"))
+    outcomes = status.select("capture_id", "source", "captured_at",
+                             (F.col("status_code") != 200).alias("failed"))
+    streaks = C.failure_streaks(outcomes)
+    emptied = sources.join(streaks.select("source").distinct(), "source", "left_anti").select(
+        "source", *[F.lit(None).cast(f.dataType).alias(f.name) for f in STREAK_SCHEMA.fields
+                    if f.name != "source"])
+    _overwrite_partitions(streaks.unionByName(emptied)
+                          .select(*[f.name for f in STREAK_SCHEMA.fields]), st.streaks, ("source",))
+
+
 def capture_batch_handler(spark: SparkSession, page_sources: DataFrame, st: CaptureStore,
-                          status_counts: bool = False,
-                          alerts: bool = False) -> Callable[[DataFrame, int], None]:
+                          status_counts: bool = False, alerts: bool = False,
+                          streaks: bool = False) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the capture stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -146,6 +177,8 @@ def capture_batch_handler(spark: SparkSession, page_sources: DataFrame, st: Capt
         touched = batch.select("source", "captured_at")
         if status_counts:
             refresh_status_counts(spark, st, touched)
+        if streaks:
+            refresh_streaks(spark, st, touched)
         if alerts:
             days = (store.read_or_empty(spark, st.status, I.STATUS_SCHEMA)
                     .join(small_side(batch.select("capture_id").distinct()), "capture_id",
@@ -158,9 +191,12 @@ def capture_batch_handler(spark: SparkSession, page_sources: DataFrame, st: Capt
 def stream_captures(spark: SparkSession, landing: str, page_sources: DataFrame,
                     st: CaptureStore, trigger: str = "availableNow",
                     max_files_per_trigger: int | None = None, status_counts: bool = False,
-                    alerts: bool = False) -> StreamingQuery:
-    """Start the capture stream from ``landing`` into the store ``st``."""
-    handle = capture_batch_handler(spark, page_sources, st, status_counts, alerts)
+                    alerts: bool = False, streaks: bool = False) -> StreamingQuery:
+    """Start the capture stream from ``landing`` into the store ``st``.
+
+    The flags choose which derived tables are kept current besides the snapshots.
+    """
+    handle = capture_batch_handler(spark, page_sources, st, status_counts, alerts, streaks)
     return _start(spark, landing, tables.CAPTURES, handle, st.checkpoint, trigger,
                   max_files_per_trigger)
 
@@ -170,6 +206,13 @@ def read_status_counts(spark: SparkSession, st: CaptureStore) -> DataFrame:
         "source", "window_start", "captures", "good", "failed")
 
 
+def read_streaks(spark: SparkSession, st: CaptureStore) -> DataFrame:
+    return (store.read_or_empty(spark, st.streaks, STREAK_SCHEMA)
+            .filter(F.col("first_capture_id").isNotNull())
+            .select("source", "first_capture_id", "last_capture_id", "failures",
+                    "started_at", "ended_at"))
+
+
 def read_alerts(spark: SparkSession, st: CaptureStore) -> DataFrame:
     return (store.read_or_empty(spark, st.alerts, ALERT_SCHEMA)
             .filter(F.col("code").isNotNull()).select(*DAY, "code", "change", "prev_date"))

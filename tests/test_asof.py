@@ -38,3 +38,35 @@ def test_composition_asof_brute_force(spark, data_root):
             expected[r.run_id] = None
     got = {r.run_id: r.capture_id for r in jobs.composition_asof(spark, root).collect()}
     assert got == expected
+
+
+def test_failure_streaks_brute_force(spark, data_root):
+    from gridlake.operators import captures as C
+    root = os.path.join(data_root, "sf0.01")
+    out = C.capture_outcomes(jobs._grids(spark, root)).toPandas()
+    expected = set()
+    for src, g in out.sort_values(["captured_at", "capture_id"]).groupby("source"):
+        run = []
+        for r in list(g.itertuples()) + [None]:
+            if r is not None and r.failed:
+                run.append(r)
+                continue
+            if len(run) >= 3:
+                expected.add((src, run[0].capture_id, run[-1].capture_id, len(run)))
+            run = []
+    got = {(r.source, r.first_capture_id, r.last_capture_id, r.failures)
+           for r in jobs.failure_streaks(spark, root).collect()}
+    assert got == expected
+
+
+def test_failure_streaks_with_equal_capture_times(spark):
+    import datetime as dt
+    from gridlake.operators import captures as C
+    t = dt.datetime(2026, 1, 5, 23, 58)
+    nxt = dt.datetime(2026, 1, 6, 0, 3)
+    rows = [(1, "X", t, True), (2, "X", t, True), (3, "X", t, False), (4, "X", t, True),
+            (5, "X", nxt, True), (6, "X", nxt, True), (7, "Y", t, True)]
+    df = spark.createDataFrame(rows, "capture_id long, source string, captured_at timestamp, failed boolean")
+    got = sorted((r.source, r.first_capture_id, r.last_capture_id, r.failures)
+                 for r in C.failure_streaks(df).collect())
+    assert got == [("X", 4, 6, 3)]
