@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.session import small_side
+from gridlake.session import cut_lineage, small_side
 
 
 def utc_day(ts: Column) -> Column:
@@ -28,7 +28,8 @@ def with_previous(df: DataFrame, key: str, bucket: Column, order: list[str],
     bucket is found with a grouped max and handed to the next bucket of the key.
     """
     fields = list(dict.fromkeys([*order, *carry]))
-    b = df.withColumn("_bucket", bucket)
+    # Read twice below (rows and bucket ends): materialise once.
+    b = cut_lineage(df.withColumn("_bucket", bucket))
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     local = b.withColumn("_prev", F.lag(F.struct(*fields)).over(w))
     last = b.groupBy(key, "_bucket").agg(F.max(F.struct(*fields)).alias("_last"))
@@ -54,8 +55,9 @@ def with_running_agg(df: DataFrame, key: str, day: Column, order_micros: Column,
     sign = -1 if later else 1
     fn = F.max if agg == "max" else F.min
     pick = F.greatest if agg == "max" else F.least
-    b = (df.withColumn("_bucket", F.unix_date(day) * sign)
-         .withColumn("_ord", order_micros * sign))
+    # Read twice below (rows and bucket totals): materialise once.
+    b = cut_lineage(df.withColumn("_bucket", F.unix_date(day) * sign)
+                    .withColumn("_ord", order_micros * sign))
     w = (Window.partitionBy(key, "_bucket").orderBy("_ord")
          .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = b.withColumn("_local", fn(value).over(w))

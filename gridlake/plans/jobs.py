@@ -31,8 +31,12 @@ def _grids(spark: SparkSession, root: str, keep_uncapped: bool = False) -> DataF
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The daily snapshot table computed from the captures, without storing it."""
-    return snapshot_table(_grids(spark, root))
+    """The daily snapshot table computed from the captures.
+
+    It is materialised once in the shared checkpoint folder: the reports over it
+    read it several times, and the pages behind it should be parsed only once.
+    """
+    return cut_lineage(snapshot_table(_grids(spark, root)))
 
 
 # Page extraction and checks ----------------------------------------------------------

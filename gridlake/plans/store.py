@@ -98,13 +98,17 @@ def overwrite_days(frame: DataFrame, path: str) -> None:
     """Replace exactly the ``(source, snapshot_date)`` partitions present in ``frame``.
 
     Dynamic partition overwrite leaves every other day as it was; an empty frame
-    replaces nothing.
+    replaces nothing.  The first write of a table has no day to keep, so it writes
+    in place and skips the staging folder that dynamic overwrite renames day by day.
     """
     cols = [f.name for f in SNAPSHOT_SCHEMA.fields]
     # One task per day: a day is one table, so its rows are bounded.
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (frame.select(*cols).repartition(tasks, *DAY).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    rows = frame.select(*cols).repartition(tasks, *DAY)
+    if not path_exists(frame.sparkSession, path):
+        rows.write.mode("errorifexists").partitionBy(*DAY).parquet(path)
+        return
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*DAY).parquet(path))
 
 
