@@ -211,16 +211,24 @@ def approx_weight_quantiles(snapshots: DataFrame, accuracy: int = 10000) -> Data
 def source_overlap(snapshots: DataFrame) -> DataFrame:
     """Shared codes and Jaccard similarity of every two sources' tables per day.
 
-    Pairs are formed per (day, code); a code's group holds at most one row per index
-    page, so its pairs are bounded by the square of the number of sources.
+    Each (day, code) is first reduced to the sorted set of sources holding it, and
+    identical sets of a day are counted together, so source pairs are expanded once
+    per distinct holder set and day (weighted by its count) rather than once per
+    code.  A holder set has at most one entry per index page.
     """
-    codes = code_rows(snapshots).select(*DAY, "code")
+    codes = code_rows(snapshots).select(*DAY, "code").distinct()
     sizes = codes.groupBy(*DAY).agg(F.count(F.lit(1)).alias("n_codes"))
-    a = codes.select("snapshot_date", "code", F.col("source").alias("source_a"))
-    b = codes.select("snapshot_date", "code", F.col("source").alias("source_b"))
-    pairs = a.join(b, ["snapshot_date", "code"]).filter(F.col("source_a") < F.col("source_b"))
+    holders = (codes.groupBy("snapshot_date", "code")
+               .agg(F.array_sort(F.collect_list("source")).alias("holders"))
+               .filter(F.size("holders") > 1)
+               .groupBy("snapshot_date", "holders").agg(F.count(F.lit(1)).alias("n")))
+    pair_list = F.flatten(F.transform(
+        F.col("holders"),
+        lambda a, i: F.transform(F.slice(F.col("holders"), i + 2, F.size("holders")),
+                                 lambda b: F.struct(a.alias("source_a"), b.alias("source_b")))))
+    pairs = holders.select("snapshot_date", "n", F.inline(pair_list))
     shared = pairs.groupBy("snapshot_date", "source_a", "source_b").agg(
-        F.count(F.lit(1)).alias("shared"))
+        F.sum("n").alias("shared"))
     sa = sizes.select(F.col("source").alias("source_a"), "snapshot_date", F.col("n_codes").alias("n_a"))
     sb = sizes.select(F.col("source").alias("source_b"), "snapshot_date", F.col("n_codes").alias("n_b"))
     out = shared.join(sa, ["source_a", "snapshot_date"]).join(sb, ["source_b", "snapshot_date"])

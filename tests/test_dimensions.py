@@ -80,3 +80,23 @@ def test_scd2_merge_day_by_day_equals_batch(spark):
                 for r in batch.filter("code = 'A1'").collect())
     assert a1 == [(d[0], d[1], "Alpha", False), (d[2], d[3], "Alpha SA", False),
                   (d[4], None, "Alpha", True)]
+
+
+def test_source_overlap_brute_force(spark, small_dir):
+    from itertools import combinations
+    snaps = jobs.snapshots(spark, small_dir)
+    sets = {}
+    for r in snaps.filter("code is not null").select("source", "snapshot_date", "code").collect():
+        sets.setdefault((r.snapshot_date, r.source), set()).add(r.code)
+    expected = set()
+    days = {d for d, _ in sets}
+    for d in days:
+        srcs = sorted(s for dd, s in sets if dd == d)
+        for a, b in combinations(srcs, 2):
+            sh = len(sets[(d, a)] & sets[(d, b)])
+            if sh:
+                un = len(sets[(d, a)] | sets[(d, b)])
+                expected.add((d, a, b, sh, un, round(sh / un, 9)))
+    got = {(r.snapshot_date, r.source_a, r.source_b, r.shared, r.union_size, round(r.jaccard, 9))
+           for r in jobs.source_overlap(spark, small_dir).collect()}
+    assert got == expected
