@@ -28,10 +28,11 @@ def element(tag: str) -> str:
 
 
 # Text the page does not show: comments, and the bodies of <script> and <style>.
+# The shared "<" comes first, so most positions fail on their first character.
 HIDDEN = (
-    r"(?is)<!--.*?-->"
-    rf"|{start_tag('script')}.*?</script\s*>"
-    rf"|{start_tag('style')}.*?</style\s*>"
+    r"(?is)<(?:!--.*?-->"
+    rf"|script(?=[\s>/]){_ATTRS}>.*?</script\s*>"
+    rf"|style(?=[\s>/]){_ATTRS}>.*?</style\s*>)"
 )
 
 # Any remaining tag inside a cell.

@@ -19,7 +19,7 @@ def test_good_grids_parse_each_page_once(spark, small_dir):
     good = G.good(jobs._grids(spark, small_dir)).select("capture_id", "headers", "rows")
     text = plan_text(good)
     assert "EvalPython" not in text
-    assert text.count("<!--") == 1  # the comment/script/style clean-up pattern
+    assert text.count("!--.*?-->") == 1  # the comment/script/style clean-up pattern
 
 
 def test_key_reports_never_read_pages(spark, small_dir):
