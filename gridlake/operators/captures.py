@@ -21,6 +21,32 @@ from gridlake.operators.snapshots import DAY, day_summary
 
 SCHEDULE_PERIOD_S = 300
 
+# SQL of the arrival-lag report over the ``captures`` table, as a check.
+ARRIVAL_LAG_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, source, captured_at, received_at FROM captures)
+SELECT source, CAST(captured_at AS DATE) AS capture_date, count(*) AS captures,
+       max((epoch_us(received_at) - epoch_us(captured_at)) / 1e6) AS max_lag_s,
+       count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(captured_at)) / 1e6 > 300)
+         AS late_captures
+FROM c GROUP BY source, CAST(captured_at AS DATE)
+"""
+
+# SQL of the replay list over the ``captures`` table, as a check.
+REPLAYED_CAPTURES_SQL = """
+SELECT capture_id, min(source) AS source, count(*) AS deliveries
+FROM captures GROUP BY capture_id HAVING count(*) > 1
+"""
+
+# SQL of the out-of-order arrivals over the ``captures`` table, as a check: a
+# pairwise statement of the rule, which the job answers with one running max.
+OUT_OF_ORDER_CAPTURES_SQL = """
+WITH c AS (SELECT DISTINCT capture_id, source, captured_at, received_at FROM captures)
+SELECT c.capture_id, c.source, c.captured_at, c.received_at, max(d.captured_at) AS newest_before
+FROM c JOIN c AS d ON d.source = c.source AND d.captured_at > c.captured_at
+                  AND d.received_at < c.received_at
+GROUP BY c.capture_id, c.source, c.captured_at, c.received_at
+"""
+
 
 def extract_grids(captures: DataFrame) -> DataFrame:
     """The text grid of each distinct capture's first table (rows before trimming)."""

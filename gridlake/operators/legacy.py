@@ -44,6 +44,26 @@ FROM ranked GROUP BY object_key
 """
 
 
+# SQL of the import of each object's newest version, as a check.
+IMPORT_LEGACY_STORE_SQL = r"""
+WITH latest AS (
+  SELECT object_key, arg_max(version_id, (last_modified, version_id)) AS version_id
+  FROM legacy_objects GROUP BY object_key
+), rows AS (
+  SELECT DISTINCT ON (o.object_key, o.version_id, o.row_pos) o.*
+  FROM legacy_objects o JOIN latest l USING (object_key, version_id)
+)
+SELECT p.source,
+       CAST(strptime(regexp_extract(object_key, 'raw/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE)
+         AS snapshot_date,
+       object_key, version_id, last_modified, row_pos,
+       codigo AS code, acao AS name, tipo AS share_type,
+       qtde_teorica AS theoretical_qty, part_pct AS weight_pct
+FROM rows LEFT JOIN page_sources p
+  ON p.file_prefix = regexp_extract(object_key, '([^/]*)_[0-9]{4}-[0-9]{2}-[0-9]{2}\.parquet$', 1)
+"""
+
+
 def version_summary(objects: DataFrame) -> DataFrame:
     """One row per (object_key, version_id): write time, row count, accentless flag."""
     return objects.groupBy("object_key", "version_id").agg(

@@ -56,6 +56,19 @@ WHERE c.capture_id IS NULL OR l.capture_id IS NULL
 """
 
 
+# SQL of the timeout list over the ``run_log`` table, as a check.
+RUN_TIMEOUTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM run_log),
+t AS (SELECT * FROM r WHERE ended_at IS NULL)
+SELECT t.run_id, t.source, t.scheduled_at, t.started_at,
+       min(s.started_at) AS next_success_at,
+       (epoch_us(min(s.started_at)) - epoch_us(t.started_at)) / 1e6 AS wait_s
+FROM t LEFT JOIN r AS s ON s.source = t.source AND s.status_code = 200
+                       AND s.started_at > t.started_at
+GROUP BY t.run_id, t.source, t.scheduled_at, t.started_at
+"""
+
+
 def distinct_runs(runs: DataFrame) -> DataFrame:
     """One row per ``run_id``; replayed rows are exact copies, so any one stands."""
     return runs.dropDuplicates(["run_id"])

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from gridlake.operators import gridfiles, legacy, runs
+from gridlake.operators import captures, gridfiles, legacy, runs
 from gridlake.plans import jobs
 
 TABLES = ("captures", "page_sources", "grid_files", "legacy_objects", "run_log")
@@ -16,6 +16,11 @@ CASES = [
     (jobs.grid_path_dates, gridfiles.GRID_PATH_DATES_SQL),
     (jobs.run_monitor_daily, runs.RUN_MONITOR_DAILY_SQL),
     (jobs.run_capture_match, runs.RUN_CAPTURE_MATCH_SQL),
+    (jobs.run_timeouts, runs.RUN_TIMEOUTS_SQL),
+    (jobs.arrival_lag, captures.ARRIVAL_LAG_SQL),
+    (jobs.replayed_captures, captures.REPLAYED_CAPTURES_SQL),
+    (jobs.out_of_order_captures, captures.OUT_OF_ORDER_CAPTURES_SQL),
+    (jobs.import_legacy_store, legacy.IMPORT_LEGACY_STORE_SQL),
 ]
 
 
