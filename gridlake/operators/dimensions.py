@@ -2,10 +2,7 @@
 
 Issuer groups are the connected components of a graph whose nodes are tickers,
 issuer roots and lower-cased issuer names; a ticker links to its root and to every
-name it was listed under.  Components are found with min-label propagation plus
-pointer jumping: every round is a join and a grouped min per node (never per
-group, so a huge group does not load one task), and the labels are written to the
-shared checkpoint folder between rounds.  Rounds run until no label changes.
+name it was listed under.
 
 The slowly changing dimension keeps one row per version of a ticker's attributes.
 It is built in one pass with a window per ticker (a ticker has one row per day, so
@@ -18,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.session import cut_lineage
+from gridlake.operators.components import connected_components
 
 # Node names in the issuer graph: a prefix keeps tickers, roots and names apart.
 CODE, ROOT, NAME = "c:", "r:", "n:"
@@ -29,35 +26,6 @@ def issuer_root(code):
     return F.regexp_replace(code, r"[0-9]+$", "")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Component label of every node of an undirected graph given as ``src, dst`` edges.
-
-    Returns ``node, label`` where ``label`` is the smallest node of the component.
-    """
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                         F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(both.select(F.col("src").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
-    while True:
-        # Each node takes the smallest label among itself and its neighbours.
-        seen = (both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")),
-                          "dst")
-                .groupBy("src").agg(F.min("nl").alias("nl")))
-        step = (labels.join(seen, labels["node"] == seen["src"], "left")
-                .select("node", F.least("label", "nl").alias("label")))
-        # Pointer jumping: a node takes its label's label, halving chain lengths.
-        parent = step.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (step.join(parent, step["label"] == parent["_p"], "left")
-                  .select("node", F.least("label", "_pl").alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-
-
 def issuer_groups(snapshots: DataFrame) -> DataFrame:
     """Tickers grouped into issuers: shared root, or listed under the same name anywhere.
 

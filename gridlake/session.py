@@ -8,6 +8,7 @@ setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -79,6 +80,29 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder, and read back.
+
+    Later jobs start from the files, so a lost executor costs no earlier work, and
+    Spark plans their joins from the true size.  The folder goes when the Python
+    process ends.
+    """
+    spark = df.sparkSession
+    folder = job_folder(spark, name)
+    df.write.parquet(folder)
+    atexit.register(remove_folder, spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made, through Spark's own file system client."""
+    sc = spark.sparkContext
+    if sc._jsc is None or sc._jsc.sc().isStopped():
+        return
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from there."""
     shared_root(df.sparkSession)
