@@ -114,6 +114,8 @@ def learn(labelled: DataFrame) -> Model:
     counts = rows.mapInPandas(count_runs, "lang string, cell long, n long").groupBy("lang", "cell").agg(
         F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
+    if not langs:
+        return Model([], np.zeros((CELLS, 0), np.float32), np.zeros((len(SCRIPT_BYTES), 0), bool))
     table = np.zeros((CELLS + len(SCRIPT_BYTES), len(langs)))
     table[counts["cell"], np.searchsorted(langs, counts["lang"])] = counts["n"]
     runs, scripts = table[:CELLS], table[CELLS:]
