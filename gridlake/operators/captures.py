@@ -224,9 +224,9 @@ def intraday_versions(grid_df: DataFrame) -> DataFrame:
     Contents are compared through the SHA-256 digest of headers and rows, so the
     window moves fixed-size keys rather than whole tables.
     """
-    good = _good_in_order(grid_df, "snapshot_date", "headers", "rows")
     content = F.sha2(F.to_json(F.struct("headers", "rows")), 256)
-    keyed = good.select("capture_id", *DAY, "captured_at", content.alias("content"))
+    keyed = G.distinct_captures(G.good(grid_df).select(
+        "capture_id", *DAY, "captured_at", content.alias("content")))
     w = Window.partitionBy(*DAY).orderBy("captured_at", "capture_id")
     prev = F.lag("content").over(w)
     marked = keyed.withColumn("_switch", prev.isNotNull() & (prev != F.col("content")))
@@ -281,8 +281,12 @@ def sample_captures(grid_df: DataFrame, per_day: int = 2, seed: int = 7) -> Data
 
 
 def approx_distinct_tickers(grid_df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate count of distinct codes each source ever showed in a good capture."""
-    rows = typed_records(grid_df).filter(F.col("code").isNotNull())
+    """Approximate count of distinct codes each source ever showed in a good capture.
+
+    A replayed capture shows no new code, so replays need not be removed first.
+    """
+    good = G.good(grid_df).select(*DAY, "capture_id", "captured_at", "headers", "rows", "string_headers")
+    rows = typed_rows(good).filter(F.col("code").isNotNull())
     return rows.groupBy("source").agg(
         F.approx_count_distinct("code", rsd).cast("double").alias("approx_codes"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlake.functions import dates
+from gridlake.functions import dates, json
 from gridlake.operators import grids as G
 from gridlake.operators.records import RECORD_NAMES, typed_rows
 from gridlake.session import small_side
@@ -48,24 +48,32 @@ FROM grid_files GROUP BY path
 
 
 def parsed(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``headers``, ``rows`` and ``json_ok`` parsed from the JSON ``body``.
+    """Add ``headers``, ``rows``, ``json_ok`` and ``has_arrays`` parsed from the JSON ``body``.
 
     ``json_ok`` is true for a non-null body that is one JSON object holding a
-    ``headers`` array of strings and a ``rows`` array of arrays of strings.  The
+    ``headers`` array of strings and a ``rows`` array of arrays of strings;
+    ``has_arrays`` asks only that both are arrays, whatever they hold.  The
     parsed fields leave through a one-row generator, so later filters on them do
     not repeat the parse.
     """
     doc = F.from_json(F.col(body), GRID_DOC,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     keep = [c for c in df.columns if c != body]
-    staged = df.select(*keep, F.col(body).isNull().alias("null_body"), doc.alias("_doc"))
+    strict = df.select("*", F.explode(F.array(json.document(F.col(body)))).alias("_json"))
+    staged = strict.select(*keep, F.col(body).isNull().alias("null_body"), doc.alias("_doc"),
+                           json.kind(F.col("_json"), "headers").alias("_headers"),
+                           json.kind(F.col("_json"), "rows").alias("_rows"))
     d = F.col("_doc")
     ok = (~F.col("null_body") & d.isNotNull() & d["_corrupt"].isNull()
           & d["headers"].isNotNull() & d["rows"].isNotNull()
           & ~F.exists(d["headers"], lambda h: h.isNull())
           & ~F.exists(d["rows"], lambda r: r.isNull() | F.exists(r, lambda c: c.isNull())))
+    texts = F.col("_headers").isin("ARRAY<STRING>", "ARRAY<VOID>") & F.col("_rows").isin(
+        "ARRAY<ARRAY<STRING>>", "ARRAY<ARRAY<VOID>>", "ARRAY<VOID>")
+    ok = F.coalesce(ok & texts, F.lit(False))
+    arrays = F.col("_headers").startswith("ARRAY<") & F.col("_rows").startswith("ARRAY<")
     grid = F.struct(
-        F.coalesce(ok, F.lit(False)).alias("json_ok"),
+        ok.alias("json_ok"), F.coalesce(arrays, F.lit(False)).alias("has_arrays"),
         F.when(ok, d["headers"]).alias("headers"),
         F.when(ok, d["rows"]).alias("rows"),
     )
@@ -127,7 +135,7 @@ def grid_file_versions(files: DataFrame) -> DataFrame:
                       F.col("_last.file_id").alias("last_file_id"),
                       F.col("_last.body").alias("body"))
     return parsed(flat).select("path", "writes", "first_written_at", "last_written_at",
-                               "last_file_id", F.col("json_ok").alias("last_valid"))
+                               "last_file_id", F.col("has_arrays").alias("last_valid"))
 
 
 def dated_files(files: DataFrame, page_sources: DataFrame) -> DataFrame:

@@ -9,20 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gridlake.functions import dates
+from gridlake.functions import dates, json
 from gridlake.operators.ordered import utc_day, with_running_agg
 
 TICKS_PER_DAY = 288  # one fetch every five minutes
 
-# Shape of a run result body.
-RUN_BODY = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("message", T.StringType()),
-    T.StructField("captureId", T.LongType()),
-])
-
 # SQL of the daily fetch-health report over the ``run_log`` table, as a check.
 RUN_MONITOR_DAILY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM run_log)
@@ -77,21 +69,24 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
 def run_monitor_daily(runs: DataFrame) -> DataFrame:
     """Per source and UTC run date: attempts, outcomes, ticks covered, slowest run.
 
-    Replays are copies of a run, so counting distinct run ids and distinct ticks
-    needs no separate deduplication pass.
+    Replayed rows go first.  Runs are then grouped by tick, and ticks by day, so no count
+    needs distinct values and no row is multiplied.
     """
     ok = F.col("status_code") == 200
     duration = dates.seconds_between(F.col("ended_at"), F.col("started_at"))
-    agg = runs.withColumn("run_date", utc_day(F.col("scheduled_at"))).groupBy(
-        "source", "run_date").agg(
-        F.count_distinct("run_id").alias("attempts"),
-        F.count_distinct(F.when(ok, F.col("run_id"))).alias("successes"),
-        F.count_distinct(F.when(F.col("status_code") == 500, F.col("run_id"))).alias("errors"),
-        F.count_distinct(F.when(F.col("ended_at").isNull(), F.col("run_id"))).alias("timeouts"),
-        F.count_distinct("scheduled_at").alias("ticks_attempted"),
-        F.count_distinct(F.when(ok, F.col("scheduled_at"))).alias("ticks_succeeded"),
+    ticks = distinct_runs(runs).groupBy("source", "scheduled_at").agg(
+        F.count("run_id").alias("attempts"),
+        F.count_if(ok).alias("successes"),
+        F.count_if(F.col("status_code") == 500).alias("errors"),
+        F.count_if(F.col("ended_at").isNull()).alias("timeouts"),
         F.max(F.when(F.col("ended_at").isNotNull(), duration)).alias("max_duration_s"),
     )
+    agg = ticks.groupBy("source", utc_day(F.col("scheduled_at")).alias("run_date")).agg(
+        *[F.sum(c).alias(c) for c in ("attempts", "successes", "errors", "timeouts")],
+        F.count("scheduled_at").alias("ticks_attempted"),
+        F.count_if(F.col("successes") > 0).alias("ticks_succeeded"),
+        F.max("max_duration_s").alias("max_duration_s"),
+    )
     return agg.select("source", "run_date", "attempts", "successes", "errors", "timeouts",
                       "ticks_attempted", "ticks_succeeded",
                       (F.lit(TICKS_PER_DAY) - F.col("ticks_succeeded")).alias("ticks_missing"),
@@ -101,15 +96,15 @@ def run_monitor_daily(runs: DataFrame) -> DataFrame:
 def parse_run_bodies(runs: DataFrame) -> DataFrame:
     """Each distinct run's JSON result as columns, flagged where it disagrees with the log.
 
-    Fields of the wrong JSON type, or a body that is not a JSON object, read as null.
+    Fields of the wrong JSON type, or a body that is not one JSON document, read as null.
     """
-    body = F.from_json(F.col("body"), RUN_BODY, {"mode": "PERMISSIVE"})
-    base = distinct_runs(runs).select("run_id", "status_code", "capture_id", body.alias("_b"))
+    base = distinct_runs(runs).select("run_id", "status_code", "capture_id",
+                                      json.document(F.col("body")).alias("doc"))
     out = base.select(
         "run_id", "status_code",
-        F.col("_b.status").alias("body_status"),
-        F.col("_b.message").alias("body_message"),
-        F.col("_b.captureId").alias("body_capture_id"),
+        json.field(F.col("doc"), "status", "string").alias("body_status"),
+        json.field(F.col("doc"), "message", "string").alias("body_message"),
+        json.field(F.col("doc"), "captureId", "bigint").alias("body_capture_id"),
         "capture_id",
     )
     status = F.col("body_status")

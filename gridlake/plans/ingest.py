@@ -41,7 +41,6 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("output_key", T.StringType()),
     T.StructField("rows_seen", T.IntegerType()),
     T.StructField("rows_kept", T.IntegerType()),
-    T.StructField("is_winner", T.BooleanType()),
     T.StructField("body", T.StringType()),
     T.StructField("source", T.StringType()),
     T.StructField("snapshot_date", T.DateType()),
@@ -76,20 +75,23 @@ class Store:
 
 @dataclass
 class BatchReport:
-    """What one batch did: capture counts, row totals and the days it replaced."""
+    """What one batch did: capture counts, row totals, the days it replaced, and the keys
+    (capture_id, source, captured_at, snapshot_date) of its captures."""
 
     captures: int = 0
     good: int = 0
     rows_seen: int = 0
     rows_kept: int = 0
     days_replaced: int = 0
+    touched: DataFrame | None = None
 
 
 def history_grids(spark: SparkSession, st: Store, days: DataFrame | None = None) -> DataFrame:
     """Good grids from the history, optionally only those of the given days."""
     hist = store.read_history(spark, st.history)
     if days is not None:
-        hist = hist.join(small_side(days.select(*DAY).distinct()), list(DAY), "left_semi")
+        days = small_side(days.select(*DAY).distinct())
+        hist = store.on_days(hist, days).join(days, list(DAY), "left_semi")
     return hist
 
 
@@ -123,7 +125,7 @@ def ingest_batch(captures: DataFrame, page_sources: DataFrame, st: Store) -> Bat
     days = good.select(*DAY).distinct()
     replaced = rebuild_days(spark, st, days)
 
-    status = ingest_status_against_store(spark, staged, st)
+    status = ingest_status(staged)
     store.append_new(spark, status, st.status, STATUS_SCHEMA)
     rejected = staged.filter(F.col("error").isNotNull())
     store.append_new(spark, rejected, st.quarantine, QUARANTINE_SCHEMA)
@@ -131,17 +133,21 @@ def ingest_batch(captures: DataFrame, page_sources: DataFrame, st: Store) -> Bat
         captures=int(metrics.get("captures") or 0), good=int(metrics.get("good") or 0),
         rows_seen=int(metrics.get("rows_seen") or 0), rows_kept=int(metrics.get("rows_kept") or 0),
         days_replaced=replaced,
+        touched=staged.select("capture_id", "source", "captured_at", "snapshot_date"),
     )
 
 
-def ingest_status_against_store(spark: SparkSession, staged: DataFrame, st: Store) -> DataFrame:
-    """Status rows of a batch; ``is_winner`` is judged against the store's snapshots."""
-    base = ingest_status(staged).drop("is_winner")
-    winners = (store.read_snapshots(spark, st.snapshots)
-               .select(*DAY, "capture_id").distinct()
-               .join(small_side(staged.select(*DAY).distinct()), list(DAY), "left_semi"))
-    flagged = base.join(winners.withColumn("is_winner", F.lit(True)), [*DAY, "capture_id"], "left")
-    return flagged.withColumn("is_winner", F.coalesce("is_winner", F.lit(False)))
+def read_status(spark: SparkSession, st: Store) -> DataFrame:
+    """The status table, with ``is_winner`` true for the capture that each day now holds.
+
+    A later batch can replace a day's winner, so the flag is never stored.
+    """
+    status = store.read_or_empty(spark, st.status, STATUS_SCHEMA)
+    winners = store.read_snapshots(spark, st.snapshots).select(*DAY, "capture_id").distinct()
+    flagged = status.join(winners.withColumn("won", F.lit(True)), [*DAY, "capture_id"], "left")
+    return flagged.select(
+        "capture_id", *DAY, "status_code", "status", "error_code", "output_key", "rows_seen",
+        "rows_kept", F.coalesce("won", F.lit(False)).alias("is_winner"), "body")
 
 
 def ingest(captures: DataFrame, page_sources: DataFrame, root: str) -> Store:
@@ -164,6 +170,23 @@ def backfill(spark: SparkSession, st: Store, first_day: str, last_day: str) -> i
     return rebuild_days(spark, st, days)
 
 
+def source_report(spark: SparkSession, st: Store, captures: DataFrame) -> DataFrame:
+    """Per source of ``captures``, what the store holds of them: one row for each source.
+
+    The table rows come from the status table and the stored days from the snapshots, so
+    no page is parsed again.
+    """
+    delivered = captures.groupBy("source").agg(F.count(F.lit(1)).alias("deliveries"))
+    outcomes = store.read_or_empty(spark, st.status, STATUS_SCHEMA).groupBy("source").agg(
+        F.count(F.lit(1)).alias("captures"), F.count_if(F.col("status_code") != 200).alias("rejected"),
+        F.sum("rows_seen").alias("rows_seen"), F.sum("rows_kept").alias("rows_kept"))
+    days = store.read_snapshots(spark, st.snapshots).groupBy(*DAY).count().groupBy("source").agg(
+        F.count(F.lit(1)).alias("days_stored"), F.sum("count").alias("rows_stored"))
+    joined = delivered.join(outcomes, "source", "left").join(days, "source", "left")
+    return joined.na.fill(0).select("source", "deliveries", "captures", "rejected", "rows_seen", "rows_kept",
+                                    "days_stored", "rows_stored")
+
+
 def read_history_versions(spark: SparkSession, st: Store) -> DataFrame:
     """The history as typed rows with day version numbers and the latest flag."""
     hist = store.read_history(spark, st.history)

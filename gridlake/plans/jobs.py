@@ -130,9 +130,8 @@ def duplicate_content_captures(spark: SparkSession, root: str) -> DataFrame:
 
 def run_ingest(spark: SparkSession, root: str) -> I.Store:
     """Ingest every capture under ``root`` into a new store; returns its folders."""
-    st = I.Store(job_folder(spark, "store"))
-    I.ingest_batch(tables.read_captures(spark, root), tables.read_page_sources(spark, root), st)
-    return st
+    return I.ingest(tables.read_captures(spark, root), tables.read_page_sources(spark, root),
+                    job_folder(spark, "store"))
 
 
 def ingest_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -143,10 +142,13 @@ def ingest_captures(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_status(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch ingest and return the status table stored beside the snapshots."""
-    st = run_ingest(spark, root)
-    return store.read_or_empty(spark, st.status, I.STATUS_SCHEMA).select(
-        "capture_id", "source", "snapshot_date", "status_code", "status", "error_code",
-        "output_key", "rows_seen", "rows_kept", "is_winner", "body")
+    return I.read_status(spark, run_ingest(spark, root))
+
+
+def ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the batch ingest and report what it did per source; the sums are the job's totals."""
+    captures = tables.read_captures(spark, root)
+    return I.source_report(spark, run_ingest(spark, root), captures)
 
 
 def snapshot_history(spark: SparkSession, root: str) -> DataFrame:
@@ -175,7 +177,8 @@ def json_grid_dump(spark: SparkSession, root: str) -> DataFrame:
     staged = job_folder(spark, "grid_json_rows")
     docs.write.parquet(staged)
     docs = spark.read.parquet(staged)
-    docs.select("doc", "source", "snapshot_date").write.partitionBy("source", "snapshot_date").text(out)
+    lines = store.balanced(docs.select("doc", *store.DAY), store.DAY)
+    lines.write.partitionBy(*store.DAY).text(out)
     return docs.select("capture_id", "source", "snapshot_date", "doc")
 
 
@@ -234,7 +237,10 @@ def source_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_composition(spark: SparkSession, root: str) -> DataFrame:
-    return M.current_composition(snapshots(spark, root))
+    """Each source's most recent day, kept in a table of its own and read back."""
+    table = job_folder(spark, "current")
+    store.upsert_current(snapshots(spark, root), table)
+    return store.read_snapshots(spark, table)
 
 
 def weight_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +333,9 @@ def issuer_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticker_dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
-    return D.ticker_dimension_scd2(snapshots(spark, root))
+    """The ticker dimension, built and kept as a table, and read back."""
+    table = job_folder(spark, "tickers")
+    return store.merge_dimension(snapshots(spark, root), table)
 
 
 def failure_streaks(spark: SparkSession, root: str) -> DataFrame:

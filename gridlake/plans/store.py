@@ -7,7 +7,8 @@ A store is a folder holding:
                 winning capture.
 ``history/``    every distinct good grid ever ingested (append-only, one row per
                 capture), partitioned the same way; day versions are numbered on read.
-``status/``     one outcome row per distinct capture.
+``status/``     one outcome row per distinct capture; whether it won its day is told on
+                reading, from the snapshot table.
 ``quarantine/`` one row per distinct rejected capture with its reason.
 
 Writes assume a single writer per store.  Parquet overwrite is not atomic for
@@ -16,12 +17,15 @@ concurrent readers, so readers should not run while a batch replaces a day.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlake.operators import dimensions
 from gridlake.operators.records import RECORD_COLUMNS
-from gridlake.session import small_side
+from gridlake.session import stored
 
 DAY = ("source", "snapshot_date")
 
@@ -77,6 +81,18 @@ def balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, "source")
 
 
+def on_days(table: DataFrame, days: DataFrame, column: str = "snapshot_date", around: int = 0) -> DataFrame:
+    """``table`` restricted to the dates in ``days``, and to ``around`` days on either side.
+
+    The dates become literals of the plan, so only their folders are read.  There is one
+    value per calendar day, so the list stays short.
+    """
+    found = {row[0] for row in days.select(column).distinct().collect()}
+    dates = {day + timedelta(days=n) for day in found if day for n in range(-around, around + 1)}
+    keep = F.col(column).isin(sorted(dates))
+    return table.filter(keep | F.col(column).isNull() if None in found else keep)
+
+
 def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
                key: str = "capture_id", partition_by: tuple[str, ...] = LOG_PARTITION) -> None:
     """Append the rows of ``batch`` whose ``key`` the table at ``path`` lacks.
@@ -87,9 +103,8 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: T.Struc
     cols = [f.name for f in schema.fields]
     rows = batch.select(*cols)
     if path_exists(spark, path):
-        touched = small_side(rows.select(*partition_by).distinct())
-        existing = (spark.read.schema(schema).parquet(path).select(*partition_by, key)
-                    .join(touched, list(partition_by), "left_semi"))
+        table = spark.read.schema(schema).parquet(path).select(*partition_by, key)
+        existing = on_days(table, rows, partition_by[0])
         rows = rows.join(existing, [*partition_by, key], "left_anti")
     balanced(rows, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
@@ -120,3 +135,47 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, HISTORY_SCHEMA)
+
+
+def replace_partitions(frame: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+    """Replace exactly the partitions present in ``frame``; others stay as they are."""
+    (balanced(frame, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def upsert_current(snapshots: DataFrame, path: str) -> None:
+    """Keep each source's most recent day at ``path``.
+
+    A source's table is replaced whole when ``snapshots`` holds the stored day again or a
+    newer one; an older day changes nothing.
+    """
+    spark = snapshots.sparkSession
+    newest = snapshots.groupBy("source").agg(F.max("snapshot_date").alias("snapshot_date"))
+    held = read_or_empty(spark, path, SNAPSHOT_SCHEMA).groupBy("source").agg(
+        F.max("snapshot_date").alias("held"))
+    due = newest.join(held, "source", "left").filter(
+        F.col("held").isNull() | (F.col("snapshot_date") >= F.col("held"))).drop("held")
+    rows = stored(snapshots.join(due, list(DAY), "left_semi"), "current")
+    replace_partitions(rows.select(*SNAPSHOT_SCHEMA.names), path, ("source",))
+
+
+def merge_dimension(snapshots: DataFrame, path: str) -> DataFrame:
+    """Bring the ticker dimension at ``path`` up to date with ``snapshots``, and return it.
+
+    The first load builds the table in one pass.  Later ones merge the days that are not
+    older than the newest version start, in date order; a day merged again changes nothing.
+    """
+    spark = snapshots.sparkSession
+    if not path_exists(spark, path):
+        dimensions.ticker_dimension_scd2(snapshots).write.parquet(path)
+        return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    newest = table.agg(F.max("valid_from")).first()[0]
+    days = stored(dimensions.daily_attributes(snapshots).filter(F.col("snapshot_date") >= F.lit(newest)), "days")
+    merged = table
+    for row in days.select("snapshot_date").distinct().orderBy("snapshot_date").collect():
+        day = days.filter(F.col("snapshot_date") == F.lit(row["snapshot_date"]))
+        merged = stored(dimensions.merge_day(merged, day), "tickers")
+    if merged is not table:
+        merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -9,14 +9,23 @@ setting gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import atexit
+import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows of a dimension-like side that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest size, written as JSON, of a dimension-like side that is broadcast to every task.
+BROADCAST_BYTES = 32 << 20
+
+# Session setting: how many tasks share the page parsing of a small input.
+SPREAD_SETTING = "spark.gridlake.parseTasks"
+
+_tables = threading.local()
 
 
 def local_session(app: str = "gridlake", cores: str = "*",
@@ -31,6 +40,7 @@ def local_session(app: str = "gridlake", cores: str = "*",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config(SPREAD_SETTING, str(os.cpu_count()))
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .getOrCreate()
     )
@@ -58,39 +68,41 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
+def small_side(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows take at most ``limit`` bytes, else unchanged.
 
-    The count runs on the small side only; above the limit the join shuffles.
+    The size is summed on the small side only; above the limit the join shuffles.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over every core when it has fewer partitions than cores.
+    """``df`` dealt over as many tasks as the session sets in ``spark.gridlake.parseTasks``.
 
-    A small input file scans as one split, which would leave all but one core idle
-    during a CPU-heavy step such as parsing pages.  A large input already scans in
-    many splits and is returned unchanged, so nothing is shuffled there.
+    A small input file scans as one split, which leaves all but one core idle during a
+    CPU-heavy step such as parsing pages.  Without the setting nothing is shuffled, which
+    is right for inputs that scan in many splits.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared folder, and read back.
 
     Later jobs start from the files, so a lost executor costs no earlier work, and
-    Spark plans their joins from the true size.  The folder goes when the Python
-    process ends.
+    Spark plans their joins from the true size.  The folder goes at the end of the
+    surrounding :func:`temporary_tables` block, or else when the Python process ends.
     """
     spark = df.sparkSession
     folder = job_folder(spark, name)
     df.write.parquet(folder)
-    atexit.register(remove_folder, spark, folder)
+    kept_for = getattr(_tables, "folders", None)
+    if kept_for is None:
+        atexit.register(remove_folder, spark, folder)
+    else:
+        kept_for.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
@@ -103,7 +115,21 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`stored` writes within the block as soon as the block ends.
+
+    For work whose results are complete by then, such as one batch of a stream.
+    """
+    outer, _tables.folders = getattr(_tables, "folders", None), []
+    try:
+        yield
+    finally:
+        for folder in _tables.folders:
+            remove_folder(spark, folder)
+        _tables.folders = outer
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from there."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` materialised in the shared folder, so that later steps don't repeat its work."""
+    return stored(df, "cut")

@@ -30,7 +30,7 @@ from gridlake.operators.ordered import utc_day
 from gridlake.operators.records import RECORD_COLUMNS
 from gridlake.plans import ingest as I
 from gridlake.plans import store
-from gridlake.session import cut_lineage, small_side
+from gridlake.session import cut_lineage, small_side, temporary_tables
 from gridlake.sources import tables
 
 DAY = ("source", "snapshot_date")
@@ -75,12 +75,6 @@ def _start(spark: SparkSession, landing: str, schema: T.StructType,
     return writer.start()
 
 
-def _overwrite_partitions(frame: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace exactly the partitions present in ``frame``; others stay as they are."""
-    (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 # Captures -------------------------------------------------------------------------------
 
 class CaptureStore(I.Store):
@@ -103,6 +97,8 @@ def refresh_status_counts(spark: SparkSession, st: CaptureStore, touched: DataFr
     days = small_side(touched.select(utc_day(F.col("captured_at")).alias("window_date"))
                       .distinct())
     status = store.read_or_empty(spark, st.status, I.STATUS_SCHEMA)
+    # A capture's local date can be the day before or after its UTC date.
+    status = store.on_days(status, days.select(F.col("window_date").alias("snapshot_date")), around=1)
     s = status.withColumn("window_date", utc_day(F.col("captured_at"))).join(
         days, "window_date", "left_semi")
     ok = F.col("status_code") == 200
@@ -111,7 +107,7 @@ def refresh_status_counts(spark: SparkSession, st: CaptureStore, touched: DataFr
                    F.sum(ok.cast("long")).alias("good"),
                    F.sum((~ok).cast("long")).alias("failed"))
               .withColumn("window_date", utc_day(F.col("window_start"))))
-    _overwrite_partitions(counts.select(*[f.name for f in STATUS_COUNT_SCHEMA.fields]),
+    store.replace_partitions(counts.select(*[f.name for f in STATUS_COUNT_SCHEMA.fields]),
                           st.status_counts, ("source", "window_date"))
 
 
@@ -135,14 +131,14 @@ def refresh_alerts(spark: SparkSession, st: CaptureStore, touched: DataFrame) ->
                .join(affected, list(DAY), "left_semi")
                .select("source", F.col("_prev").alias("snapshot_date")))
     needed = small_side(affected.unionByName(prev_of).distinct())
-    subset = snaps.join(needed, list(DAY), "left_semi")
+    subset = store.on_days(snaps, needed).join(needed, list(DAY), "left_semi")
     alerts = M.membership_changes(subset).join(affected, list(DAY), "left_semi")
     # A day whose alerts all went away gets one empty marker row (null code), so the
     # overwrite replaces its old alerts; readers skip the markers.
     emptied = affected.join(alerts.select(*DAY).distinct(), list(DAY), "left_anti").select(
         *DAY, F.lit(None).cast("string").alias("code"), F.lit(None).cast("string").alias("change"),
         F.lit(None).cast("date").alias("prev_date"))
-    _overwrite_partitions(alerts.unionByName(emptied)
+    store.replace_partitions(alerts.unionByName(emptied)
                           .select(*[f.name for f in ALERT_SCHEMA.fields]), st.alerts, DAY)
 
 
@@ -162,7 +158,7 @@ def refresh_streaks(spark: SparkSession, st: CaptureStore, touched: DataFrame) -
     emptied = sources.join(streaks.select("source").distinct(), "source", "left_anti").select(
         "source", *[F.lit(None).cast(f.dataType).alias(f.name) for f in STREAK_SCHEMA.fields
                     if f.name != "source"])
-    _overwrite_partitions(streaks.unionByName(emptied)
+    store.replace_partitions(streaks.unionByName(emptied)
                           .select(*[f.name for f in STREAK_SCHEMA.fields]), st.streaks, ("source",))
 
 
@@ -172,18 +168,14 @@ def capture_batch_handler(spark: SparkSession, page_sources: DataFrame, st: Capt
     """The ``foreachBatch`` function of the capture stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = cut_lineage(batch)
-        I.ingest_batch(batch, page_sources, st)
-        touched = batch.select("source", "captured_at")
-        if status_counts:
-            refresh_status_counts(spark, st, touched)
-        if streaks:
-            refresh_streaks(spark, st, touched)
-        if alerts:
-            days = (store.read_or_empty(spark, st.status, I.STATUS_SCHEMA)
-                    .join(small_side(batch.select("capture_id").distinct()), "capture_id",
-                          "left_semi").select(*DAY).distinct())
-            refresh_alerts(spark, st, days)
+        with temporary_tables(spark):
+            touched = I.ingest_batch(batch, page_sources, st).touched
+            if status_counts:
+                refresh_status_counts(spark, st, touched)
+            if streaks:
+                refresh_streaks(spark, st, touched)
+            if alerts:
+                refresh_alerts(spark, st, touched.select(*DAY).distinct())
 
     return handle
 
@@ -235,16 +227,17 @@ def run_batch_handler(spark: SparkSession, root: str) -> Callable[[DataFrame, in
     """Append new runs, then recompute the health rows of the touched source-days."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        runs = cut_lineage(R.distinct_runs(batch).withColumn(
-            "run_date", utc_day(F.col("scheduled_at"))))
-        store.append_new(spark, runs, f"{root}/runs", RUN_SCHEMA, key="run_id",
-                         partition_by=("run_date",))
-        touched = small_side(runs.select("source", "run_date").distinct())
-        stored = (spark.read.schema(RUN_SCHEMA).parquet(f"{root}/runs")
-                  .join(touched, ["source", "run_date"], "left_semi"))
-        report = R.run_monitor_daily(stored.drop("run_date"))
-        _overwrite_partitions(report.select(*[f.name for f in MONITOR_SCHEMA.fields]),
-                              f"{root}/monitor", ("source", "run_date"))
+        with temporary_tables(spark):
+            runs = cut_lineage(R.distinct_runs(batch).withColumn(
+                "run_date", utc_day(F.col("scheduled_at"))))
+            store.append_new(spark, runs, f"{root}/runs", RUN_SCHEMA, key="run_id",
+                             partition_by=("run_date",))
+            touched = small_side(runs.select("source", "run_date").distinct())
+            stored = (store.on_days(spark.read.schema(RUN_SCHEMA).parquet(f"{root}/runs"), touched, "run_date")
+                      .join(touched, ["source", "run_date"], "left_semi"))
+            report = R.run_monitor_daily(stored.drop("run_date"))
+            store.replace_partitions(report.select(*[f.name for f in MONITOR_SCHEMA.fields]),
+                                  f"{root}/monitor", ("source", "run_date"))
 
     return handle
 
@@ -281,25 +274,26 @@ def grid_batch_handler(spark: SparkSession, page_sources: DataFrame,
     """Append new writes, then re-type the touched days from their last write."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = cut_lineage(GF.dated_files(batch, page_sources)
-                            .select(*[f.name for f in WRITE_SCHEMA.fields]))
-        store.append_new(spark, dated, f"{root}/writes", WRITE_SCHEMA, key="file_id")
-        touched = small_side(dated.select(*DAY).distinct())
-        writes = (spark.read.schema(WRITE_SCHEMA).parquet(f"{root}/writes")
-                  .join(touched, list(DAY), "left_semi")
-                  .select(*[f.name for f in tables.GRID_FILES.fields]))
-        checked = cut_lineage(GF.checked_winners(writes, page_sources))
-        typed = GF.typed_rows(checked.filter(F.col("error").isNull()), keys=GF.GRID_FILE_KEYS)
-        # A day holds either the typed rows of its good winner or one row naming its
-        # failed winner and the reason; overwriting the touched days keeps each day
-        # at its last write.
-        failed = checked.filter(F.col("error").isNotNull()).select(
-            *GF.GRID_FILE_KEYS, F.lit(None).cast("int").alias("row_pos"),
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in GRID_DAY_SCHEMA.fields
-              if f.name in GF.RECORD_NAMES], "error")
-        rows = typed.withColumn("error", F.lit(None).cast("string")).unionByName(failed)
-        _overwrite_partitions(rows.select(*[f.name for f in GRID_DAY_SCHEMA.fields]),
-                              f"{root}/days", DAY)
+        with temporary_tables(spark):
+            dated = cut_lineage(GF.dated_files(batch, page_sources)
+                                .select(*[f.name for f in WRITE_SCHEMA.fields]))
+            store.append_new(spark, dated, f"{root}/writes", WRITE_SCHEMA, key="file_id")
+            touched = small_side(dated.select(*DAY).distinct())
+            writes = (store.on_days(spark.read.schema(WRITE_SCHEMA).parquet(f"{root}/writes"), touched)
+                      .join(touched, list(DAY), "left_semi")
+                      .select(*[f.name for f in tables.GRID_FILES.fields]))
+            checked = cut_lineage(GF.checked_winners(writes, page_sources))
+            typed = GF.typed_rows(checked.filter(F.col("error").isNull()), keys=GF.GRID_FILE_KEYS)
+            # A day holds either the typed rows of its good winner or one row naming its
+            # failed winner and the reason; overwriting the touched days keeps each day
+            # at its last write.
+            failed = checked.filter(F.col("error").isNotNull()).select(
+                *GF.GRID_FILE_KEYS, F.lit(None).cast("int").alias("row_pos"),
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in GRID_DAY_SCHEMA.fields
+                  if f.name in GF.RECORD_NAMES], "error")
+            rows = typed.withColumn("error", F.lit(None).cast("string")).unionByName(failed)
+            store.replace_partitions(rows.select(*[f.name for f in GRID_DAY_SCHEMA.fields]),
+                                  f"{root}/days", DAY)
 
     return handle
 

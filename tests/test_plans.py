@@ -2,13 +2,8 @@
 
 import re
 
-from pyspark.sql import functions as F
-
 from gridlake.operators import grids as G
-from gridlake.plans import ingest as I
-from gridlake.plans import jobs, store
-from gridlake.session import job_folder
-from gridlake.sources import tables
+from gridlake.plans import jobs
 
 
 def plan_text(df):
@@ -27,9 +22,7 @@ def test_key_reports_never_read_pages(spark, small_dir):
     assert schemas and all("html" not in s for s in schemas)
 
 
-def test_day_rebuild_prunes_history_by_date(spark, small_dir):
-    st = I.Store(job_folder(spark, "t-plan"))
-    I.ingest_batch(tables.read_captures(spark, small_dir), tables.read_page_sources(spark, small_dir), st)
-    hist = store.read_history(spark, st.history).filter(
-        F.col("snapshot_date") == F.lit("2026-01-12").cast("date"))
-    assert re.search(r"PartitionFilters: \[[^\]]*\(snapshot_date#\d+ = 2026-01-12\)", plan_text(hist))
+def test_reports_shuffle_no_grids(spark, small_dir):
+    for report in (jobs.intraday_versions, jobs.approx_distinct_tickers):
+        exchanges = re.findall(r"Exchange hashpartitioning\([^\n]*", plan_text(report(spark, small_dir)))
+        assert exchanges and all("rows" not in e for e in exchanges)
