@@ -22,6 +22,8 @@ from gridlake.llm.text import plain
 UNKNOWN = "und"
 SWITCH_PENALTY = 8.0
 CELLS = 1 << 16
+# Characters times languages that are worked on at once; a longer text is worked on alone.
+SLICE = 1 << 24
 # First bytes of UTF-8 letters, by the scripts whose code points they begin.
 SCRIPT_BYTES = {
     "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC2, 0xCB)], "greek": [(0xCD, 0xCF)],
@@ -50,6 +52,12 @@ def byte_tables() -> tuple[np.ndarray, np.ndarray]:
     return folded, scripts
 
 
+def in_slices(texts: pd.Series, langs: int) -> Iterator[pd.Series]:
+    """``texts`` in order, cut so that a slice's arrays stay small whatever the batch holds."""
+    size = max(SLICE // max(langs, 4), 1)
+    yield from (part for _, part in texts.groupby(texts.str.len().cumsum().to_numpy() // size))
+
+
 @dataclass
 class Words:
     """All words of a batch of texts: their byte runs' cells, first cells, scripts, texts and places."""
@@ -88,9 +96,11 @@ def count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            words = read_words(texts)
             total = counts.setdefault(lang, np.zeros(CELLS + len(SCRIPT_BYTES), np.int64))
-            total += np.bincount(np.concatenate([words.cells, CELLS + words.script]), minlength=len(total))
+            for part in in_slices(texts, 1):
+                words = read_words(part)
+                total[:CELLS] += np.bincount(words.cells, minlength=CELLS)
+                total[CELLS:] += np.bincount(words.script, minlength=len(SCRIPT_BYTES))
     for lang, total in counts.items():
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"lang": lang, "cell": seen, "n": total[seen]})
@@ -183,7 +193,8 @@ def label(docs: DataFrame, model: Model) -> DataFrame:
     """
     @F.pandas_udf(LABEL)
     def labelled(texts: pd.Series) -> pd.DataFrame:
-        return label_texts(texts, model)
+        return pd.concat([label_texts(part, model) for part in in_slices(texts, len(model.langs))],
+                         ignore_index=True)
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),
                        F.array().cast(ArrayType(SPAN)).alias("spans"))
