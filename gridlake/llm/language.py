@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField, StructType)
 
-from gridlake.llm.text import plain
+from gridlake.llm.text import in_small_batches, plain
 
 UNKNOWN = "und"
 SWITCH_PENALTY = 8.0
@@ -120,7 +120,7 @@ def learn(labelled: DataFrame) -> Model:
 
     The driver gets one table of at most 65,545 counts per language.
     """
-    rows = labelled.select("text", "lang").dropna()
+    rows = in_small_batches(labelled).select("text", "lang").dropna()
     counts = rows.mapInPandas(count_runs, "lang string, cell long, n long").groupBy("lang", "cell").agg(
         F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
@@ -198,7 +198,7 @@ def label(docs: DataFrame, model: Model) -> DataFrame:
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),
                        F.array().cast(ArrayType(SPAN)).alias("spans"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = in_small_batches(docs).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     if not model.langs:
         return rows.withColumn("label", unknown)
     text = plain(F.col("row.text"))

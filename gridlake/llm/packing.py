@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from gridlake.llm.text import plain
+from gridlake.llm.text import in_small_batches, plain
 from gridlake.session import stored
 
 CAPACITY = 2048
@@ -64,7 +64,7 @@ def cut_documents(docs: DataFrame, ranks: bytes, capacity: int) -> DataFrame:
             crcs.append([zlib.crc32(ids[start:end]) for start, end in zip(starts, ends, strict=True)])
         return pd.DataFrame({"lengths": lengths, "crcs": crcs})
 
-    cut = docs.select("doc_id", pieces(plain(F.col("text"))).alias("cut"))
+    cut = in_small_batches(docs).select("doc_id", pieces(plain(F.col("text"))).alias("cut"))
     exploded = cut.select("doc_id", F.posexplode(F.arrays_zip("cut.lengths", "cut.crcs")).alias("piece", "p"),
                           F.get("cut.lengths", F.lit(0)).alias("first"))
     start = F.when(F.col("piece") == 0, 0).otherwise(F.col("first") + (F.col("piece") - 1) * capacity)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from gridlake.llm.text import plain
+from gridlake.llm.text import in_small_batches, plain
 
 MAX_ROWS = 50_000
 BINS = 32
@@ -164,7 +164,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Model
         (F.avg("quality") > 0.5).cast("double").alias("good"))
     chosen = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     features = F.pandas_udf(lambda texts: pd.Series(list(measure(texts))), ArrayType(DoubleType()))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+    rows = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         features(plain(F.col("text"))).alias("features"), "good").toPandas()
     width = measure(pd.Series([""])).shape[1]
     return fit(np.array(rows["features"].tolist(), np.float64).reshape(-1, width), rows["good"].to_numpy(float))

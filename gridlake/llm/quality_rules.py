@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from gridlake.llm.text import plain
+from gridlake.llm.text import in_small_batches, plain
 from gridlake.session import stored
 
 WINDOW = 8
@@ -118,7 +118,7 @@ def judge(docs: DataFrame, rules: Sequence[Column] | None = None) -> DataFrame:
     Words are what stands between ASCII white space.  A null text has no words.  Repeated
     rows stay; an empty table gives an empty result; other columns are ignored.
     """
-    counted = docs.select("doc_id", text_counts(plain(F.col("text"))).alias("c")).select("doc_id", "c.*")
+    counted = in_small_batches(docs).select("doc_id", text_counts(plain(F.col("text"))).alias("c")).select("doc_id", "c.*")
     counted = stored(counted.withColumn("votes", F.array(*(votes() if rules is None else rules))), "counts")
     table = counted.groupBy("votes").count().toPandas()
     beliefs = []

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from gridlake.llm.text import lower_ascii, plain, split_words
+from gridlake.llm.text import in_small_batches, lower_ascii, plain, split_words
 from gridlake.operators.components import connected_components
 from gridlake.session import stored
 
@@ -73,7 +73,7 @@ def majority_bits(hashes: pd.Series) -> pd.Series:
 def fingerprints(docs: DataFrame, size: int = WORDS) -> DataFrame:
     """doc_id, fingerprint (long) and text_hash of each row of ``docs``."""
     words = split_words(lower_ascii(F.col("text")), SPACES)
-    split = docs.select("doc_id", F.xxhash64(plain(F.col("text"))).alias("text_hash"),
+    split = in_small_batches(docs).select("doc_id", F.xxhash64(plain(F.col("text"))).alias("text_hash"),
                         F.explode(F.array(words)).alias("words"))
     return split.select("doc_id", "text_hash",
                         majority_bits(shingle_hashes(F.col("words"), size)).alias("fingerprint"))
