@@ -70,8 +70,9 @@ def mark_copies(docs: DataFrame, blocks: int = BLOCKS) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     ids = flagged.filter("repeated").groupBy("text_sha256", "doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    groups = ids.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"),
-                                            F.sum("rows").alias("group_size"))
+    # Stored, so that the join stands alone and adaptive execution can split a large group.
+    groups = stored(ids.groupBy("text_sha256").agg(
+        F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size")), "groups")
     copies = (ids.join(groups, "text_sha256")
               .select("*", F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("nth"))
               .select("doc_id", "keep_id", "group_size",
