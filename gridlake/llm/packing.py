@@ -135,8 +135,10 @@ def pack(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACIT
 
     ``ranks_file`` names a byte-level BPE rank file, read by the driver; by default the
     one in the folder that TOKENIZER_DIR names.  A null text counts as empty, which leaves
-    the separator alone.  Repeated rows and rows without doc_id are packed like any other.
-    An empty table gives an empty result; other columns are ignored.
+    the separator alone.  A special token's name inside a text, such as ``<|endoftext|>``, is
+    spelt out like other text, so that no text can end a document.  Repeated rows and rows
+    without doc_id are packed like any other.  An empty table gives an empty result; other
+    columns are ignored.
     """
     with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as f:
         ranks = f.read()

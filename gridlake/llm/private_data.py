@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from gridlake.llm.text import plain
 from gridlake.session import stored
 
-# Private-use characters that mark finds while a text is taken apart.
-OPEN, CLOSE, JOINT = "\uE000", "\uE001", "\uE002"
+# Private-use characters that mark finds while a text is taken apart.  Where a text itself
+# holds one of them, OTHER stands in: no format takes it, so it joins nothing.
+OPEN, CLOSE, JOINT, OTHER = "\uE000", "\uE001", "\uE002", "\uE003"
 
 # Possessive quantifiers and look-behinds keep the search linear in long runs of one kind.
 LOCAL = r"[A-Za-z0-9._%+-]"
@@ -114,10 +115,10 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     ``KINDS``; ``learnt`` what trusted patterns introduce, outside the base spans.
 
     A null text counts as empty.  Repeated rows stay; an empty table gives an empty result;
-    other columns are ignored.  Private-use characters U+E000 to U+E002 count as a space.
+    other columns are ignored.  Private-use characters belong to no find.
     """
     text = plain(F.col("text"))
-    clean = F.when(text.rlike("[0-9@]"), F.regexp_replace(text, f"[{OPEN}-{JOINT}]", " "))
+    clean = F.when(text.rlike("[0-9@]"), F.regexp_replace(text, f"[{OPEN}-{JOINT}]", OTHER))
     texts = docs.select("doc_id", F.explode(F.array(clean)).alias("clean"))
     found = texts.select("doc_id", F.when(F.col("clean").isNotNull(), F.struct(
         base_finds(F.col("clean")).alias("base"), finds(F.col("clean"), CANDIDATE).alias("other"))).alias("f"))
