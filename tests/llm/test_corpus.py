@@ -193,7 +193,7 @@ PRIVATE = [
     ("1.2.3.4.5 256.1.1.1 001.2.3.255", ["ip:0:7", "ip:20:31"]),
     ("é 4111 1111 1111 1111, 4111  1111-1111-1111", ["card:2:21"]),
     ("+1 (555) 555-0123) +49", ["phone:0:17"]),
-    ("41111111\ue00011111111 4111111111111111\ue002", ["card:18:34"]),
+    ("41111111\ue00011111111, 4111111111111111\ue002", ["card:19:35"]),
     (None, []),
 ]
 
