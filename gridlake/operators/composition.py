@@ -89,6 +89,43 @@ def weight_changes(snapshots: DataFrame) -> DataFrame:
                     (F.col("weight_pct") - F.col("prev_weight_pct")).alias("delta"))
 
 
+def weight_attribution(snapshots: DataFrame) -> DataFrame:
+    """Day-over-day weight changes, split into the effect of prices and of share counts.
+
+    ``held_weight`` is what a code would weigh if no share count had changed since the
+    previous day.  Only codes with a positive, finite weight and share count on both days
+    count.  An index's price effects of a day add up to 0.
+    """
+    cols = ["weight_pct", "theoretical_qty"]
+    p = _paired_with_prev(snapshots, cols)
+    for c in (*cols, *[f"prev_{c}" for c in cols]):
+        p = p.filter((F.col(c) > 0) & (F.col(c) < float("inf")))
+    at_old_count = F.col("prev_theoretical_qty") * F.col("weight_pct") / F.col("theoretical_qty")
+    day = Window.partitionBy(*DAY)
+    held = p.withColumn("_value", at_old_count).withColumn(
+        "held_weight", F.col("_value") * F.sum("prev_weight_pct").over(day) / F.sum("_value").over(day))
+    return held.select(*DAY, "code", "prev_date", "held_weight",
+                       (F.col("held_weight") - F.col("prev_weight_pct")).alias("price_effect"),
+                       (F.col("weight_pct") - F.col("held_weight")).alias("share_effect"))
+
+
+def weight_drift_by_issuer(snapshots: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each issuer's summed weight per index and day, and its change since the previous day.
+
+    ``groups`` gives every code's issuer (``code, group_code``).  Weight that moves between
+    share classes of one issuer doesn't show in ``delta``.
+    """
+    codes = code_rows(snapshots).select(*DAY, "code", "weight_pct")
+    issuers = codes.join(small_side(groups.select("code", "group_code")), "code").groupBy(
+        *DAY, "group_code").agg(F.count(F.lit(1)).alias("n_codes"), F.sum("weight_pct").alias("weight_sum"))
+    prev = issuers.select("source", F.col("snapshot_date").alias("prev_date"), "group_code",
+                          F.col("weight_sum").alias("prev_weight_sum"))
+    return (_with_prev_date(issuers, snapshot_days(snapshots))
+            .join(prev, ["source", "prev_date", "group_code"], "left")
+            .select(*DAY, "group_code", "n_codes", "weight_sum", "prev_date", "prev_weight_sum",
+                    (F.col("weight_sum") - F.col("prev_weight_sum")).alias("delta")))
+
+
 def qty_rebalances(snapshots: DataFrame) -> DataFrame:
     """Codes whose theoretical share count changed since the previous day."""
     p = _paired_with_prev(snapshots, ["theoretical_qty"])

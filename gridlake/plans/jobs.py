@@ -200,6 +200,16 @@ def weight_changes(spark: SparkSession, root: str) -> DataFrame:
     return M.weight_changes(snapshots(spark, root))
 
 
+def weight_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return M.weight_attribution(snapshots(spark, root))
+
+
+def weight_drift_by_issuer(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of each issuer group, formed over the whole snapshot table, per index and day."""
+    snaps = snapshots(spark, root)
+    return M.weight_drift_by_issuer(snaps, D.issuer_groups(snaps))
+
+
 def qty_rebalances(spark: SparkSession, root: str) -> DataFrame:
     return M.qty_rebalances(snapshots(spark, root))
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from gridlake.operators import composition
 from gridlake.plans import jobs
 from tests.test_html_grids import FOOT, SOURCES, page, row
 
@@ -72,6 +73,11 @@ EXPECTED = {
         (D8, "AAAA4", "removed", D7), (D8, "BBBB4", "added", D7)]),
     "weight_changes": ("snapshot_date code weight_pct prev_weight_pct delta", [
         (D7, "AAAA3", 70.0, 60.0, 10.0), (D8, "AAAA3", 70.0, 70.0, 0.0)]),
+    "weight_drift_by_issuer": (
+        "source snapshot_date group_code n_codes weight_sum prev_date prev_weight_sum delta", [
+            ("X", D6, "AAAA3", 1, 60.0, None, None, None), ("X", D6, "BBBB4", 1, 40.0, None, None, None),
+            ("X", D7, "AAAA3", 2, 100.0, D6, 60.0, 40.0), ("X", D8, "AAAA3", 1, 70.0, D7, 100.0, -30.0),
+            ("X", D8, "BBBB4", 1, 0.0, D7, None, None), ("Y", D6, "AAAA3", 1, 100.0, None, None, None)]),
     "qty_rebalances": ("snapshot_date code qty prev_qty ratio", [(D7, "AAAA3", 150.0, 100.0, 1.5)]),
     "top_weights": ("source snapshot_date rank code", [
         ("X", D6, 1, "AAAA3"), ("X", D6, 2, "BBBB4"), ("X", D7, 1, "AAAA3"), ("X", D7, 2, "AAAA4"),
@@ -116,3 +122,16 @@ def test_report(spark, folder, name):
 def test_backfill_returns_only_the_chosen_days(spark, folder):
     rows = jobs.backfill_days(spark, folder, "2026-01-07", "2026-01-07").collect()
     assert sorted((r.capture_id, r.code) for r in rows) == [(3, "AAAA3"), (3, "AAAA4")]
+
+
+def test_weight_changes_split_into_price_and_share_effects(spark):
+    # A doubles both its price and its share count; C has no share count on the second day.
+    rows = [("X", D6, 0, "A", 50.0, 10.0), ("X", D6, 1, "B", 50.0, 10.0), ("X", D6, 2, "C", 1.0, 1.0),
+            ("X", D7, 0, "A", 80.0, 20.0), ("X", D7, 1, "B", 20.0, 10.0), ("X", D7, 2, "C", 1.0, 0.0)]
+    snaps = spark.createDataFrame(rows, "source string, snapshot_date date, row_pos int, code string, "
+                                        "weight_pct double, theoretical_qty double")
+    found = {r.code: (r.held_weight, r.price_effect, r.share_effect)
+             for r in composition.weight_attribution(snaps).collect()}
+    assert found.keys() == {"A", "B"}
+    assert found["A"] == pytest.approx((200 / 3, 50 / 3, 40 / 3))
+    assert found["B"] == pytest.approx((100 / 3, -50 / 3, -40 / 3))
