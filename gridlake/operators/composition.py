@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.session import small_side
+from gridlake.session import cut_lineage, small_side
 
 DAY = ("source", "snapshot_date")
+# Moves closer than this count as equal.
+SAME_MOVE = 1e-9
 
 
 def code_rows(snapshots: DataFrame) -> DataFrame:
@@ -109,6 +111,31 @@ def weight_attribution(snapshots: DataFrame) -> DataFrame:
                        (F.col("weight_pct") - F.col("held_weight")).alias("share_effect"))
 
 
+def ticker_correlations(snapshots: DataFrame, min_days: int = 3) -> DataFrame:
+    """How closely the daily price moves of every two codes of an index go together.
+
+    A code's weight over its share count follows its price relative to the index; its move
+    is the logarithm of that ratio's change since the previous day.  Pairs need
+    ``min_days`` common days.  ``corr`` is null when either code's moves are all equal.
+    A day's codes are one page's table, so a day gives a bounded number of pairs.
+    """
+    cols = ["weight_pct", "theoretical_qty"]
+    p = _paired_with_prev(snapshots, cols)
+    for c in (*cols, *[f"prev_{c}" for c in cols]):
+        p = p.filter((F.col(c) > 0) & (F.col(c) < float("inf")))
+    move = F.log(F.col("weight_pct") / F.col("theoretical_qty")) - F.log(
+        F.col("prev_weight_pct") / F.col("prev_theoretical_qty"))
+    moves = cut_lineage(p.select(*DAY, "code", move.alias("move")))
+    a, b = (moves.select(*DAY, F.col("code").alias(f"code_{x}"), F.col("move").alias(x)) for x in "ab")
+    pairs = a.join(b, list(DAY)).filter("code_a < code_b").groupBy("source", "code_a", "code_b").agg(
+        F.count(F.lit(1)).alias("days"), F.covar_pop("a", "b").alias("together"),
+        (F.stddev_pop("a") * F.stddev_pop("b")).alias("apart"),
+        F.least(F.max("a") - F.min("a"), F.max("b") - F.min("b")).alias("spread"))
+    return pairs.filter(F.col("days") >= min_days).select(
+        "source", "code_a", "code_b", "days",
+        F.when(F.col("spread") >= SAME_MOVE, F.col("together") / F.col("apart")).alias("corr"))
+
+
 def weight_drift_by_issuer(snapshots: DataFrame, groups: DataFrame) -> DataFrame:
     """Each issuer's summed weight per index and day, and its change since the previous day.
 

@@ -71,3 +71,31 @@ def typed_rows(grid_df: DataFrame, keys: tuple[str, ...] = ("source", "snapshot_
         *[typed_cell(F.col("cells"), F.col(f"_pos_{name}"), F.col(f"_text_{name}"), kind).alias(name)
           for name, _, kind in RECORD_COLUMNS],
     )
+
+
+def page_columns(headers: Column, string_headers: Column) -> Column:
+    """Every distinct header with its first position, the position it reads, and whether it is text."""
+    return F.transform(F.array_distinct(headers), lambda h: F.struct(
+        h.alias("header"), (F.array_position(headers, h) - 1).cast("int").alias("col_pos"),
+        (F.size(headers) - F.array_position(F.reverse(headers), h)).cast("int").alias("at"),
+        F.coalesce(F.array_contains(string_headers, h), F.lit(False)).alias("is_text")))
+
+
+def all_cells(grid_df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per data row and distinct header of each grid, whatever the headers are.
+
+    ``grid_df`` needs ``rows`` and ``columns`` (from :func:`page_columns`) besides ``keys``.
+    """
+    rows = grid_df.select(*keys, "columns", F.posexplode("rows").alias("row_pos", "cells"))
+    cells = rows.select(*keys, "row_pos", "cells", F.explode("columns").alias("c"))
+    raw = F.get("cells", F.col("c.at"))
+    return cells.select(*keys, "row_pos", "c.header", "c.col_pos", F.when(F.col("c.is_text"), raw).alias("text_value"),
+                        F.when(~F.col("c.is_text"), parse_number(raw)).alias("number_value"))
+
+
+def page_rows(grid_df: DataFrame, columns: list, keys: tuple[str, ...]) -> DataFrame:
+    """The data rows of grids that all have ``columns``: ``page`` has one typed field per header."""
+    rows = grid_df.select(*keys, F.posexplode("rows").alias("row_pos", "cells"))
+    cells = [(c, F.get("cells", F.lit(c.at))) for c in columns]
+    return rows.select(*keys, "row_pos", F.struct(*[
+        (raw if c.is_text else parse_number(raw)).alias(c.header) for c, raw in cells]).alias("page"))

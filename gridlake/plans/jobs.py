@@ -16,9 +16,12 @@ from gridlake.operators import composition as M
 from gridlake.operators import dimensions as D
 from gridlake.operators import gridfiles as GF
 from gridlake.operators import legacy as L
+from gridlake.operators import periods as P
+from gridlake.operators import refined as RH
 from gridlake.operators import runs as R
 from gridlake.operators import grids as G
-from gridlake.operators.snapshots import snapshot_table
+from gridlake.operators.records import all_cells, page_columns, page_rows
+from gridlake.operators.snapshots import day_winners, snapshot_table
 from gridlake.plans import ingest as I
 from gridlake.plans import store
 from gridlake.session import cut_lineage, job_folder
@@ -170,6 +173,33 @@ def backfill_days(spark: SparkSession, root: str, first_day: str = "2026-01-12",
     return snaps.filter(snaps.snapshot_date.between(first_day, last_day))
 
 
+def snapshot_all_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Store each day's final table with all columns its page shows; return the cells.
+
+    Pages with the same columns share a table, partitioned by source and day.  Its ``page``
+    column has one typed field per header, named as on the page.
+    """
+    keys = (*store.DAY, "capture_id")
+    slim = G.good(_grids(spark, root)).select(*keys, "captured_at", "rows",
+                                              page_columns(F.col("headers"), F.col("string_headers")).alias("columns"))
+    winners = cut_lineage(day_winners(slim).withColumn("layout", F.xxhash64("columns")))
+    out = job_folder(spark, "all_columns")
+    # One write per page layout; there are few, as indexes share their page design.
+    for layout in winners.select("layout", "columns").distinct().collect():
+        rows = page_rows(winners.filter(F.col("layout") == layout["layout"]), layout["columns"], keys)
+        store.balanced(rows, store.DAY).write.partitionBy(*store.DAY).parquet(f"{out}/layout={layout['layout']}")
+    return all_cells(winners, keys)
+
+
+def composition_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Condense the capture history to periods, kept as a table, and read back."""
+    slim = G.good(_grids(spark, root)).select("capture_id", "source", "captured_at", "headers", "rows",
+                                              "string_headers")
+    out = job_folder(spark, "periods")
+    P.composition_periods(cut_lineage(slim)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def json_grid_dump(spark: SparkSession, root: str) -> DataFrame:
     """Write each good grid as a JSON line, partitioned by source and day, and return them."""
     docs = C.json_grid_docs(_grids(spark, root))
@@ -204,6 +234,10 @@ def weight_attribution(spark: SparkSession, root: str) -> DataFrame:
     return M.weight_attribution(snapshots(spark, root))
 
 
+def ticker_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return M.ticker_correlations(snapshots(spark, root))
+
+
 def weight_drift_by_issuer(spark: SparkSession, root: str) -> DataFrame:
     """Weight of each issuer group, formed over the whole snapshot table, per index and day."""
     snaps = snapshots(spark, root)
@@ -313,6 +347,18 @@ def grid_path_dates(spark: SparkSession, root: str) -> DataFrame:
     return GF.grid_path_dates(tables.read_grid_files(spark, root))
 
 
+def refined_history(spark: SparkSession, root: str, table: str = "refined_history") -> DataFrame:
+    """Merge all stored daily tables into the refined one, and register it as ``table``.
+
+    Each run writes a new folder and then points the table's name at it.
+    """
+    history = RH.with_grid_files(unified_daily_history(spark, root), import_grid_files(spark, root))
+    out = job_folder(spark, "refined")
+    store.balanced(RH.refine(cut_lineage(history)), ("snapshot_date",)).write.parquet(out)
+    store.register(spark, table, out)
+    return spark.read.parquet(out)
+
+
 # The fetch log -------------------------------------------------------------------------
 
 def run_monitor_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -143,6 +143,18 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: tuple[str, ...
      .partitionBy(*partition_by).parquet(path))
 
 
+def register(spark: SparkSession, table: str, path: str) -> None:
+    """Make the Parquet table at ``path`` known to the catalog as ``table``.
+
+    A table of that name is pointed at ``path``; its earlier files stay.
+    """
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
+
+
 def upsert_current(snapshots: DataFrame, path: str) -> None:
     """Keep each source's most recent day at ``path``.
 

@@ -78,6 +78,10 @@ EXPECTED = {
             ("X", D6, "AAAA3", 1, 60.0, None, None, None), ("X", D6, "BBBB4", 1, 40.0, None, None, None),
             ("X", D7, "AAAA3", 2, 100.0, D6, 60.0, 40.0), ("X", D8, "AAAA3", 1, 70.0, D7, 100.0, -30.0),
             ("X", D8, "BBBB4", 1, 0.0, D7, None, None), ("Y", D6, "AAAA3", 1, 100.0, None, None, None)]),
+    "composition_periods": ("source code first_capture_id valid_from valid_to captures", [
+        ("X", "AAAA3", 1, at(6, 9), at(7, 9), 2), ("X", "AAAA3", 3, at(7, 9), None, 2),
+        ("X", "AAAA4", 3, at(7, 9), at(8, 8), 1), ("X", "BBBB4", 2, at(6, 9, 5), at(7, 9), 1),
+        ("X", "BBBB4", 5, at(8, 8), None, 1), ("Y", "AAAA3", 6, at(6, 9), None, 1)]),
     "qty_rebalances": ("snapshot_date code qty prev_qty ratio", [(D7, "AAAA3", 150.0, 100.0, 1.5)]),
     "top_weights": ("source snapshot_date rank code", [
         ("X", D6, 1, "AAAA3"), ("X", D6, 2, "BBBB4"), ("X", D7, 1, "AAAA3"), ("X", D7, 2, "AAAA4"),
