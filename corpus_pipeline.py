@@ -16,8 +16,14 @@ from gridlake.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language can't be told: those without a letter."""
-    labelled = language.label(docs, language.learn(docs))
+    """Drops documents whose language can't be told: those without a letter.
+
+    If no document names its language, nothing can be learnt, and all others stay.
+    """
+    model = language.learn(docs)
+    if not model.langs:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    labelled = language.label(docs, model)
     return labelled.filter(F.col("label.lang") != language.UNKNOWN).select("row.*")
 
 

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridlake.llm import (chat, exact_dedup, language, licenses, mixing, packing, private_data, quality_model,
                           quality_rules, simhash)
 
@@ -229,6 +230,13 @@ def test_mixed_text_is_labelled_in_spans(spark, odd):
     assert language.label(odd, language.learn(labelled.limit(0))).select("label.lang").distinct().count() == 1
 
 
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_only_texts_without_a_letter_are_dropped(spark, lang):
+    docs = documents(spark, [EN, "é", "12 34", "", None], [(5, DE, lang, None, None, None)])
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]
+
+
 def test_best_path_matches_trying_all_paths():
     draw = np.random.default_rng(1)
     scores = draw.normal(0, 8, (9, 3)).astype(np.float32)
