@@ -1,7 +1,7 @@
 """License scans: text blocks that contain a license template, found by an exact set-similarity join.
 
 A block matches a template if it holds at least ``threshold`` of the template's distinct
-words.  Words are ordered from the rarest in the corpus to the commonest.  A matching block
+words, and the words that tell its license from similar ones.  Words are ordered from the rarest in the corpus to the commonest.  A matching block
 must then hold one of a template's first few words (its prefix), so only blocks around those
 words are looked at.  A block with too few template words (length filter), or whose first
 common word comes too late in the order (positional filter), is dropped before the word sets
@@ -27,16 +27,25 @@ THRESHOLD = 0.8
 
 @dataclass(frozen=True)
 class Template:
-    """A label and the lower-case words that stand for it; ``in_order`` makes it a phrase."""
+    """A label and the lower-case words that stand for it; ``in_order`` makes it a phrase.
+
+    ``apart`` tells the license from similar ones: a block must hold one phrase of each of
+    its groups.  These phrases begin with a word of ``text``.
+    """
 
     label: str
     text: str
     in_order: bool = False
+    apart: tuple[tuple[str, ...], ...] = ()
 
     @property
     def words(self) -> list[str]:
         return self.text.split()
 
+    @property
+    def vocabulary(self) -> set[str]:
+        return {*self.words, *(word for group in self.apart for phrase in group for word in phrase.split())}
+
 
 PHRASES = (
     Template("mit", "mit license", True),
@@ -44,14 +53,38 @@ PHRASES = (
     Template("gpl", "general public license", True),
 )
 
+MIT = (("mit license", "the mit", "license mit"),)
+APACHE = (("apache",), ("version 2", "2 0"))
+
+
+def gpl(version: int) -> tuple[tuple[str, ...], ...]:
+    """Tells a version of the GPL from other versions, and from the Lesser and Affero licenses."""
+    named = [f"public license {between}{version}" for between in ("", "v ", "version ", "in version ", "gpl version ")]
+    return ("gnu general", "the general"), (*named, f"public license v{version}", f"version {version} of the")
+
+
+GPL_NOTICE = ("this program is free software you can redistribute it and or modify it under the terms of the gnu "
+              "general public license as published by the free software foundation either version {} of the "
+              "license or at your option any later version")
+
 # The notices that licenses ask to be put on a work, in lower case and without punctuation.
 NOTICES = (
-    Template("mit-notice", "released under the mit license"),
+    Template("mit-notice", "released under the mit license", apart=MIT),
     Template("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of "
-             "this software and associated documentation files"),
-    Template("apache-2.0", "licensed under the apache license version 2 0"),
-    Template("gpl-3.0", "this work is licensed under the gnu general public license version 3"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
+             "this software and associated documentation files the software to deal in the software without "
+             "restriction", apart=(("deal in",),)),
+    Template("apache-2.0", "licensed under the apache license version 2 0", apart=APACHE),
+    Template("apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file "
+             "except in compliance with the license", apart=APACHE),
+    *(Template(f"gpl-{v}.0", f"this work is licensed under the gnu general public license version {v}", apart=gpl(v))
+      for v in (2, 3)),
+    *(Template(f"gpl-{v}.0", GPL_NOTICE.format(v), apart=gpl(v)) for v in (2, 3)),
+    Template("cc-by-4.0", "licensed under cc by 4 0", apart=(("by 4 0",),)),
+    Template("cc-by-4.0", "this work is licensed under a creative commons attribution 4 0 international license",
+             apart=(("attribution 4 0",),)),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", apart=(("by nc 4 0",),)),
+    Template("cc-by-nc-4.0", "this work is licensed under a creative commons attribution noncommercial 4 0 "
+             "international license", apart=(("attribution noncommercial 4 0", "attribution non commercial 4 0"),)),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
 )
 
@@ -65,7 +98,7 @@ def order_words(docs: DataFrame, templates: Sequence[Template]) -> dict[str, int
 
     One count per template word comes to the driver.
     """
-    wanted = sorted({word for template in templates for word in template.words})
+    wanted = sorted({word for template in templates for word in template.vocabulary})
     found = docs.select(F.explode(F.filter(words_of(docs), lambda w: w.isin(wanted))).alias("word"))
     counts = {row["word"]: row["count"] for row in found.groupBy("word").count().collect()}
     return {word: i for i, word in enumerate(sorted(wanted, key=lambda w: (counts.get(w, 0), w)), 1)}
@@ -89,23 +122,38 @@ def block_matches(codes: Column, template: Template, ranks: dict[str, int], thre
     that every copy of it lies whole in one of them.
     """
     tokens = sorted({ranks[word] for word in template.words})
-    step, need = len(template.words), math.ceil(threshold * len(tokens) - 1e-9)
+    length, need = 2 * len(template.words), math.ceil(threshold * len(tokens) - 1e-9)
     prefix, wanted = tokens[: len(tokens) - need + 1], F.array(*map(F.lit, tokens))
-    hits = F.filter(F.transform(codes, lambda c, i: F.when(c.isin(prefix), F.floor(i / step).cast("int"))),
-                    lambda b: b.isNotNull())
-    blocks = F.filter(F.array_distinct(F.concat(hits, F.transform(hits, lambda b: b - 1))), lambda b: b >= 0)
+    hits = F.filter(F.transform(codes, lambda c, i: F.when(c.isin(prefix), i)), lambda i: i.isNotNull())
+    near = F.flatten(F.transform(hits, lambda h: F.sequence(F.greatest(h - length + 1, F.lit(0)), h)))
+    starts = F.filter(F.array_distinct(near), lambda p: p % len(template.words) == 0)
+
+    def read(p: Column) -> Column:
+        words = F.slice(codes, p + 1, length)
+        return F.struct(p.alias("start"), words.alias("words"), F.array_sort(F.array_distinct(
+            F.filter(words, lambda c: c > 0))).alias("block"))
 
     def compare(b: Column) -> Column:
-        block = F.array_sort(F.array_distinct(F.filter(F.slice(codes, b * step + 1, 2 * step), lambda c: c > 0)))
-        common = F.array_intersect(block, wanted)
-        first = F.get(common, F.lit(0))
-        most = 1 + F.least(len(tokens) - F.array_position(wanted, first), F.size(block) - F.array_position(block, first))
-        held = F.when((F.size(block) >= need) & (most >= need), F.size(common)).otherwise(0)
-        return F.struct(F.lit(template.label).alias("label"), (b * step).alias("start"),
-                        F.least((b + 2) * step, F.size(codes)).alias("end"),
-                        (held / len(tokens)).alias("containment"))
-
-    return F.filter(F.transform(blocks, compare), lambda m: m.containment >= need / len(tokens))
+        first = F.get(F.filter(b.block, lambda c: c.isin(tokens)), F.lit(0))
+        most = 1 + F.least(len(tokens) - F.array_position(wanted, first),
+                           F.size(b.block) - F.array_position(b.block, first))
+        held = F.when((F.size(b.block) >= need) & (most >= need),
+                      F.size(F.array_intersect(b.block, wanted))).otherwise(0)
+        return F.struct(F.lit(template.label).alias("label"), b.start.alias("start"),
+                        (b.start + F.size(b.words)).alias("end"), (held / len(tokens)).alias("containment"),
+                        b.words.alias("words"))
+
+    def told_apart(m: Column) -> Column:
+        spelt = F.concat(F.lit(" "), F.array_join(m.words.cast("array<string>"), " "), F.lit(" "))
+        told = F.lit(True)
+        for group in template.apart:
+            phrases = [" ".join(str(ranks[word]) for word in phrase.split()) for phrase in group]
+            told &= spelt.rlike(f" (?:{'|'.join(phrases)}) ")
+        return told
+
+    similar = F.filter(F.transform(F.transform(starts, read), compare), lambda m: m.containment >= need / len(tokens))
+    return F.transform(F.filter(similar, told_apart), lambda m: F.struct(
+        m.label.alias("label"), m.start.alias("start"), m.end.alias("end"), m.containment.alias("containment")))
 
 
 def scan(docs: DataFrame, phrases: Sequence[Template] = PHRASES, notices: Sequence[Template] = NOTICES,

@@ -188,6 +188,21 @@ def test_license_phrases_and_notices(spark):
         (0, None, None, "", "")]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+           "option) any later version.")
+    want = {
+        "Released under the Apache License": "apache", "Licensed under CC BY 4.0": "cc-by-4.0",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc-4.0", "Licensed under CC BY-NC-SA 4.0": "",
+        "This work is licensed under the GNU General Public License, version 2.": "gpl,gpl-2.0",
+        "This work is licensed under the GNU General Public License, version 3, or the Apache License, Version 2.0":
+            "apache,apache-2.0,gpl,gpl-3.0",
+        gpl.format("", 3): "gpl,gpl-3.0", gpl.format("", 2): "gpl,gpl-2.0", gpl.format("Lesser ", 3): "gpl"}
+    rows = licenses.summarise(licenses.scan(documents(spark, list(want)))).orderBy("doc_id").collect()
+    assert dict(zip(want, [r.labels for r in rows], strict=True)) == want
+
+
 # Personal data made up for the test: documentation addresses and card numbers of test suites.
 PRIVATE = [
     ("write to a@b.c@d.e or a@b-c.d_e@f.g", ["email:9:14", "email:22:29", "email:29:35"]),
