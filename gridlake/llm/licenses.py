@@ -118,15 +118,15 @@ def phrase_places(codes: Column, template: Template, ranks: dict[str, int]) -> C
 def block_matches(codes: Column, template: Template, ranks: dict[str, int], threshold: float) -> Column:
     """(label, start, end, containment) of the blocks of ``codes`` that contain ``template``.
 
-    Blocks are twice as long as the template and start at every multiple of its length, so
-    that every copy of it lies whole in one of them.
+    Blocks are twice as long as the template.  One starts at every template word from which
+    it reaches a prefix word, so no matching stretch of that length is missed.
     """
     tokens = sorted({ranks[word] for word in template.words})
     length, need = 2 * len(template.words), math.ceil(threshold * len(tokens) - 1e-9)
     prefix, wanted = tokens[: len(tokens) - need + 1], F.array(*map(F.lit, tokens))
     hits = F.filter(F.transform(codes, lambda c, i: F.when(c.isin(prefix), i)), lambda i: i.isNotNull())
     near = F.flatten(F.transform(hits, lambda h: F.sequence(F.greatest(h - length + 1, F.lit(0)), h)))
-    starts = F.filter(F.array_distinct(near), lambda p: p % len(template.words) == 0)
+    starts = F.filter(F.array_distinct(near), lambda p: F.get(codes, p).isin(tokens))
 
     def read(p: Column) -> Column:
         words = F.slice(codes, p + 1, length)

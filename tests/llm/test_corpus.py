@@ -203,6 +203,12 @@ def test_similar_licenses_are_told_apart(spark):
     assert dict(zip(want, [r.labels for r in rows], strict=True)) == want
 
 
+def test_notices_with_added_words_are_found_anywhere(spark):
+    notice = "Licensed under one of the following at your option: the Apache License, Version 2.0"
+    rows = licenses.summarise(licenses.scan(documents(spark, ["x " * n + notice for n in range(17)]))).collect()
+    assert {r.labels for r in rows} == {"apache,apache-2.0"}
+
+
 # Personal data made up for the test: documentation addresses and card numbers of test suites.
 PRIVATE = [
     ("write to a@b.c@d.e or a@b-c.d_e@f.g", ["email:9:14", "email:22:29", "email:29:35"]),
