@@ -22,6 +22,12 @@ from gridlake.session import stored
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
+# Bytes to leave out so that only a text's letters, or its symbols between spaces, remain.  All
+# characters beyond ASCII count as letters, each by its first byte.
+NOT_LETTERS = bytes(b for b in range(0x80) if not chr(b).isalpha())
+NOT_WORDED = bytes(b for b in NOT_LETTERS if chr(b) not in SPACES)
+NOT_FIRST = bytes(range(0x80, 0xC0))
+NOT_SYMBOLS = bytes(b for b in range(0x100) if chr(b) not in SYMBOLS + SPACES)
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # Assumed to begin with: most texts are good, and rules are right more often than not.
@@ -31,7 +37,8 @@ STEPS = 100
 KEEP_FROM = 0.5
 
 COUNTS = StructType([StructField(name, LongType()) for name in (
-    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words")])
+    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words",
+    "n_letters", "n_letter_words", "n_symbol_words")])
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -57,7 +64,9 @@ def count_text(text: str) -> tuple[int, ...]:
     raw = text.encode()
     words, lines = raw.split(), [line for line in raw.split(b"\n") if line.strip()]
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines), len(lines) - len(set(lines)), repeated_words(words), len(set(words)))
+            len(lines), len(lines) - len(set(lines)), repeated_words(words), len(set(words)),
+            len(raw.translate(None, NOT_LETTERS + NOT_FIRST)), len(raw.translate(None, NOT_WORDED).split()),
+            len(raw.translate(None, NOT_SYMBOLS).split()))
 
 
 @F.pandas_udf(COUNTS)
@@ -73,8 +82,9 @@ def vote(bad: Column, good: Column) -> Column:
 def votes() -> list[Column]:
     """The rules' votes on a row of counts."""
     words, chars = F.col("n_words"), F.col("word_chars")
-    symbols, repeated, distinct = (F.try_divide(F.col(name), words) for name in (
-        "n_symbols", "n_repeat_words", "n_distinct_words"))
+    symbols, repeated, distinct, lettered, marked = (F.try_divide(F.col(name), words) for name in (
+        "n_symbols", "n_repeat_words", "n_distinct_words", "n_letter_words", "n_symbol_words"))
+    letters = F.try_divide("n_letters", "word_chars")
     copied = F.try_divide("n_dup_lines", "n_lines")
     return [
         vote(words < MIN_WORDS, words >= 2 * MIN_WORDS),
@@ -83,6 +93,9 @@ def votes() -> list[Column]:
         vote(copied > 0.3, copied < 0.1),
         vote(repeated > 0.3, repeated < 0.05),
         vote(distinct < 0.1, distinct > 0.25),
+        vote(marked > 0.2, marked < 0.05),
+        vote(letters < 0.75, letters > 0.85),
+        vote(lettered < 0.8, lettered > 0.9),
     ]
 
 

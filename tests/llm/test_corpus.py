@@ -310,7 +310,15 @@ def test_rule_counts_match_a_plain_count():
         lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert quality_rules.count_text(text) == (
             len(words), sum(map(len, words)), text.count("#"), len(lines), len(lines) - len(set(lines)),
-            len(covered), len(set(words)))
+            len(covered), len(set(words)), len(re.findall(r"[a-z]|[^\x00-\x7F]", text)),
+            sum(bool(re.search(r"[a-z]|[^\x00-\x7F]", w)) for w in words), sum("#" in w for w in words))
+
+
+def test_texts_full_of_symbols_are_rejected(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    rows = quality_rules.judge(docs).join(labels, "doc_id").select("quality", "kept").toPandas()
+    kept = rows.groupby("quality")["kept"].mean()
+    assert kept[0] < 0.1 and kept[1] > 0.95
 
 
 def test_rule_accuracies_come_from_agreement():
