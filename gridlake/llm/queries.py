@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import (exact_dedup, language, licenses, mixing, packing, private_data, quality_model,
-                          quality_rules, simhash)
+from gridlake.llm import (alignment, exact_dedup, language, licenses, mixing, packing, private_data, quality_model,
+                          quality_rules, simhash, toxicity)
 
 GOOD_FROM = 0.7
+TOXIC_FROM = 0.3
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +79,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(documents(spark, folder)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "p_good")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.align(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from three quarters of the labels."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(id_remainder(4) != 2)
+    score = toxicity.toxicity(F.col("text"), toxicity.learn(docs, labels))
+    return docs.select("doc_id", (id_remainder(4) == 2).alias("held_out"), score.alias("score")).select(
+        "*", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
