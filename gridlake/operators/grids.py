@@ -147,5 +147,9 @@ def good(grid_df: DataFrame) -> DataFrame:
 
 
 def distinct_captures(df: DataFrame) -> DataFrame:
-    """One row per ``capture_id``; replayed rows are exact copies, so any one stands."""
-    return df.dropDuplicates(["capture_id"])
+    """One row per ``capture_id``; replayed rows are exact copies, so any one stands.
+
+    Rows first move to the task of their id.  Few are copies, so looking for some before the
+    move would only sort all rows twice.
+    """
+    return df.repartition("capture_id").dropDuplicates(["capture_id"])

@@ -26,3 +26,10 @@ def test_reports_shuffle_no_grids(spark, small_dir):
     for report in (jobs.intraday_versions, jobs.approx_distinct_tickers):
         exchanges = re.findall(r"Exchange hashpartitioning\([^\n]*", plan_text(report(spark, small_dir)))
         assert exchanges and all("rows" not in e for e in exchanges)
+
+
+def test_replays_are_removed_with_one_sort(spark, small_dir):
+    for job in (jobs.typed_records, jobs.extract_grids, jobs.limit_rows):
+        text = plan_text(job(spark, small_dir))
+        assert len(re.findall(r"\bSort \[", text)) == 1
+        assert len(re.findall(r"Exchange hashpartitioning\(capture_id", text)) == 1
