@@ -6,12 +6,14 @@ name it was listed under.
 
 The slowly changing dimension keeps one row per version of a ticker's attributes.
 It is built in one pass with a window per ticker (a ticker has one row per day, so
-its window is bounded by the number of days), and can be maintained day by day
-with ``merge_day``, which gives the same table.
+its window is bounded by the number of days).  ``merge_days`` brings it up to date from the
+first changed day on, which gives the same table without reading earlier days.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,44 +58,30 @@ def daily_attributes(snapshots: DataFrame) -> DataFrame:
 
 def ticker_dimension_scd2(snapshots: DataFrame) -> DataFrame:
     """Type-2 dimension of tickers: a version per run of unchanged (name, share_type)."""
-    days = daily_attributes(snapshots)
+    return versions(daily_attributes(snapshots))
+
+
+def versions(days: DataFrame) -> DataFrame:
+    """The versions that ``days`` (code, snapshot_date, name, share_type) imply."""
     by_date = Window.partitionBy("code").orderBy("snapshot_date")
     prev = F.lag(F.struct("name", "share_type")).over(by_date)
     starts = (days.withColumn("_prev", prev)
               .filter(F.col("_prev").isNull()
                       | ~F.col("_prev").eqNullSafe(F.struct("name", "share_type"))))
     nxt = F.lead("snapshot_date").over(by_date)
-    versions = starts.withColumn("_next", nxt)
-    return versions.select(
+    return starts.withColumn("_next", nxt).select(
         "code", F.col("snapshot_date").alias("valid_from"),
         F.date_sub(F.col("_next"), 1).alias("valid_to"),
         "name", "share_type", F.col("_next").isNull().alias("is_current"))
 
 
-def merge_day(dimension: DataFrame, day: DataFrame) -> DataFrame:
-    """The dimension after merging one day's attributes (``daily_attributes`` rows).
+def merge_days(dimension: DataFrame, snapshots: DataFrame, since: date) -> DataFrame:
+    """The dimension after the snapshot table changed on ``since`` and perhaps on later days.
 
-    A ticker whose pair differs from its current version's gets that version closed
-    on the day before and a new current version; a new ticker gets its first
-    version.  A day on or before a ticker's current version start changes nothing,
-    so merging a day again leaves the table as it was.
+    Versions that start before ``since`` stand; a version's start says all about the days up
+    to the next one.  What follows is built anew from the days since, so a late or refreshed
+    day ends in the same table as a build from all days.
     """
-    current = dimension.filter("is_current").select(
-        "code", F.col("valid_from").alias("_from"), F.col("name").alias("_name"),
-        F.col("share_type").alias("_type"))
-    d = day.join(current, "code", "left")
-    is_new = F.col("_from").isNull()
-    later = F.col("snapshot_date") > F.col("_from")
-    changed = ~F.struct("name", "share_type").eqNullSafe(F.struct("_name", "_type"))
-    opens = d.filter(is_new | (later & changed))
-    closing = opens.filter(~is_new).select("code", F.col("snapshot_date").alias("_close_on"))
-    kept = dimension.join(closing, "code", "left").select(
-        "code", "valid_from",
-        F.when(F.col("is_current") & F.col("_close_on").isNotNull(),
-               F.date_sub(F.col("_close_on"), 1)).otherwise(F.col("valid_to")).alias("valid_to"),
-        "name", "share_type",
-        (F.col("is_current") & F.col("_close_on").isNull()).alias("is_current"))
-    added = opens.select("code", F.col("snapshot_date").alias("valid_from"),
-                         F.lit(None).cast("date").alias("valid_to"), "name", "share_type",
-                         F.lit(True).alias("is_current"))
-    return kept.unionByName(added)
+    earlier = dimension.filter(F.col("valid_from") < F.lit(since)).select(
+        "code", F.col("valid_from").alias("snapshot_date"), "name", "share_type")
+    return versions(earlier.unionByName(daily_attributes(snapshots.filter(F.col("snapshot_date") >= F.lit(since)))))

@@ -23,8 +23,8 @@ from gridlake.operators import grids as G
 from gridlake.operators.records import all_cells, page_columns, page_rows
 from gridlake.operators.snapshots import day_winners, snapshot_table
 from gridlake.plans import ingest as I
-from gridlake.plans import store
-from gridlake.session import cut_lineage, job_folder
+from gridlake.plans import refresh, store
+from gridlake.session import cut_lineage, job_folder, lasting_folder
 from gridlake.sources import tables
 
 
@@ -34,11 +34,15 @@ def _grids(spark: SparkSession, root: str, keep_uncapped: bool = False) -> DataF
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The daily snapshot table computed from the captures.
+    """The daily snapshot table that the reports read.
 
-    It is materialised once in the shared checkpoint folder: the reports over it
-    read it several times, and the pages behind it should be parsed only once.
+    Where the session names a folder of lasting tables (``spark.gridlake.tables``) that
+    ``refresh`` has filled, this is the table stored there, and no page is parsed.  Otherwise
+    it is computed from the captures and materialised once in the shared checkpoint folder.
     """
+    kept = lasting_folder(spark, refresh.SNAPSHOTS)
+    if kept and store.path_exists(spark, kept):
+        return store.read_snapshots(spark, kept)
     return cut_lineage(snapshot_table(_grids(spark, root)))
 
 
@@ -212,6 +216,22 @@ def json_grid_dump(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("capture_id", "source", "snapshot_date", "doc")
 
 
+def refresh_stored_tables(spark: SparkSession, root: str,
+                          moments: tuple[str, ...] = ("2026-01-19", "2026-02-02", "2026-02-16")) -> DataFrame:
+    """Fill new stored tables in several runs, and return every day that each run changed.
+
+    Each run takes the pages that landed since the one before, up to its moment (midnight,
+    UTC); a last run takes the rest.
+    """
+    captures, sources = tables.read_captures(spark, root), tables.read_page_sources(spark, root)
+    kept = refresh.Tables(job_folder(spark, "tables"))
+    landed, bounds = F.col("received_at"), [F.to_timestamp(F.lit(f"{m}T00:00:00Z")) for m in moments]
+    for run, (low, high) in enumerate(zip([None, *bounds], [*bounds, None], strict=True), 1):
+        due = captures if low is None else captures.filter(landed >= low)
+        refresh.refresh(due if high is None else due.filter(landed < high), sources, kept, run)
+    return refresh.read_changes(spark, kept)
+
+
 # Reports over the snapshot table -------------------------------------------------------
 
 def share_type_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +302,7 @@ def source_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def current_composition(spark: SparkSession, root: str) -> DataFrame:
     """Each source's most recent day, kept in a table of its own and read back."""
-    table = job_folder(spark, "current")
+    table = lasting_folder(spark, "derived/current") or job_folder(spark, "current")
     store.upsert_current(snapshots(spark, root), table)
     return store.read_snapshots(spark, table)
 
@@ -350,11 +370,12 @@ def grid_path_dates(spark: SparkSession, root: str) -> DataFrame:
 def refined_history(spark: SparkSession, root: str, table: str = "refined_history") -> DataFrame:
     """Merge all stored daily tables into the refined one, and register it as ``table``.
 
-    Each run writes a new folder and then points the table's name at it.
+    Where the session names a folder of lasting tables, the refined table is replaced there;
+    otherwise each run writes a new folder and then points the table's name at it.
     """
     history = RH.with_grid_files(unified_daily_history(spark, root), import_grid_files(spark, root))
-    out = job_folder(spark, "refined")
-    store.balanced(RH.refine(cut_lineage(history)), ("snapshot_date",)).write.parquet(out)
+    out = lasting_folder(spark, "derived/refined") or job_folder(spark, "refined")
+    store.balanced(RH.refine(cut_lineage(history)), ("snapshot_date",)).write.mode("overwrite").parquet(out)
     store.register(spark, table, out)
     return spark.read.parquet(out)
 
@@ -390,7 +411,7 @@ def issuer_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_dimension_scd2(spark: SparkSession, root: str) -> DataFrame:
     """The ticker dimension, built and kept as a table, and read back."""
-    table = job_folder(spark, "tickers")
+    table = lasting_folder(spark, "derived/tickers") or job_folder(spark, "tickers")
     return store.merge_dimension(snapshots(spark, root), table)
 
 

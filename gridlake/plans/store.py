@@ -17,7 +17,7 @@ concurrent readers, so readers should not run while a batch replaces a day.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,23 +171,16 @@ def upsert_current(snapshots: DataFrame, path: str) -> None:
     replace_partitions(rows.select(*SNAPSHOT_SCHEMA.names), path, ("source",))
 
 
-def merge_dimension(snapshots: DataFrame, path: str) -> DataFrame:
-    """Bring the ticker dimension at ``path`` up to date with ``snapshots``, and return it.
+def merge_dimension(snapshots: DataFrame, path: str, since: date | None = None) -> DataFrame:
+    """Bring the ticker dimension at ``path`` up to date with the snapshot table, and return it.
 
-    The first load builds the table in one pass.  Later ones merge the days that are not
-    older than the newest version start, in date order; a day merged again changes nothing.
+    ``since`` is the first day that changed since the last merge; without it, or without a
+    table at ``path``, all days are read.
     """
     spark = snapshots.sparkSession
-    if not path_exists(spark, path):
-        dimensions.ticker_dimension_scd2(snapshots).write.parquet(path)
-        return spark.read.parquet(path)
-    table = spark.read.parquet(path)
-    newest = table.agg(F.max("valid_from")).first()[0]
-    days = stored(dimensions.daily_attributes(snapshots).filter(F.col("snapshot_date") >= F.lit(newest)), "days")
-    merged = table
-    for row in days.select("snapshot_date").distinct().orderBy("snapshot_date").collect():
-        day = days.filter(F.col("snapshot_date") == F.lit(row["snapshot_date"]))
-        merged = stored(dimensions.merge_day(merged, day), "tickers")
-    if merged is not table:
-        merged.write.mode("overwrite").parquet(path)
+    if since is None or not path_exists(spark, path):
+        merged = dimensions.ticker_dimension_scd2(snapshots)
+    else:
+        merged = dimensions.merge_days(spark.read.parquet(path), snapshots, since)
+    stored(merged, "tickers").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -25,6 +25,9 @@ BROADCAST_BYTES = 32 << 20
 # Session setting: how many tasks share the page parsing of a small input.
 SPREAD_SETTING = "spark.gridlake.parseTasks"
 
+# Session setting: the folder of tables that outlast a run, such as the daily snapshots.
+TABLES_SETTING = "spark.gridlake.tables"
+
 _tables = threading.local()
 
 
@@ -68,6 +71,12 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str | None:
+    """The folder of table ``name`` among those that outlast a run, if the session names a place for them."""
+    root = spark.conf.get(TABLES_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else None
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """``df`` marked for broadcast when its rows take at most ``limit`` bytes, else unchanged.
 

@@ -67,15 +67,16 @@ def test_scd2_merge_day_by_day_equals_batch(spark):
             ("S", d[3], "B1", "Beta", "PN"), ("S", d[1], None, "X", "ON")]
     snaps = spark.createDataFrame(rows, SNAP)
     batch = D.ticker_dimension_scd2(snaps)
-    days = D.daily_attributes(snaps)
     dim = spark.createDataFrame([], batch.schema)
-    for day in d:
-        one = days.filter(F.col("snapshot_date") == F.lit(day))
-        # Each merged day is materialised, as a stored dimension table would be.
-        dim = spark.createDataFrame(D.merge_day(dim, one).collect(), batch.schema)
-        again = D.merge_day(dim, one)
-        assert sorted(again.collect()) == sorted(dim.collect())
-    assert sorted(dim.collect()) == sorted(batch.collect())
+    # The last two days come late and in the wrong order.
+    known = []
+    for day in (d[0], d[1], d[4], d[2], d[3]):
+        known.append(day)
+        so_far = snaps.filter(F.col("snapshot_date").isin(known))
+        for _ in range(2):
+            # Each merged table is materialised, as a stored dimension table would be.
+            dim = spark.createDataFrame(D.merge_days(dim, so_far, day).collect(), batch.schema)
+            assert sorted(dim.collect()) == sorted(D.ticker_dimension_scd2(so_far).collect())
     a1 = sorted((r.valid_from, r.valid_to, r.name, r.is_current)
                 for r in batch.filter("code = 'A1'").collect())
     assert a1 == [(d[0], d[1], "Alpha", False), (d[2], d[3], "Alpha SA", False),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake.functions import json
-from gridlake.operators import dimensions, gridfiles, runs
+from gridlake.operators import gridfiles, runs
 from gridlake.plans import ingest as I
 from gridlake.plans import store
 from gridlake.session import job_folder, small_side, stored, temporary_tables
@@ -54,16 +54,6 @@ def test_current_table_keeps_the_newest_day(spark):
     assert [r.code for r in store.read_snapshots(spark, path).collect()] == ["NEWEST"]
 
 
-def test_dimension_merged_day_by_day_equals_one_pass(spark):
-    path = job_folder(spark, "t-dimension")
-    days = [spark.createDataFrame([{"source": "X", "snapshot_date": dt.date(2026, 1, day), "code": "A1",
-                                    "name": name}], store.SNAPSHOT_SCHEMA) for day, name in ((6, "a"), (7, "b"))]
-    for day in (*days, days[1]):
-        merged = store.merge_dimension(day, path)
-    whole = dimensions.ticker_dimension_scd2(days[0].union(days[1]))
-    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
-
-
 # Bodies made up for the test: what a lenient reader would let pass.
 BODIES = {
     '{"headers": ["a"], "rows": [["1"]]}': (None, True),
