@@ -15,10 +15,13 @@ from gridlake.operators import captures as C
 from gridlake.operators import composition as M
 from gridlake.operators import dimensions as D
 from gridlake.operators import gridfiles as GF
+from gridlake.operators import known as K
+from gridlake.operators import layouts as Y
 from gridlake.operators import legacy as L
 from gridlake.operators import periods as P
 from gridlake.operators import refined as RH
 from gridlake.operators import runs as R
+from gridlake.operators import trading as T
 from gridlake.operators import grids as G
 from gridlake.operators.records import all_cells, page_columns, page_rows
 from gridlake.operators.snapshots import day_winners, snapshot_table
@@ -204,6 +207,27 @@ def composition_periods(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def snapshot_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """What the store held for each day at any past moment, kept as a table, and read back."""
+    slim = G.good(_grids(spark, root)).select("capture_id", *store.DAY, "captured_at", "received_at", "headers",
+                                              "rows", "string_headers")
+    out = job_folder(spark, "as_known")
+    K.snapshot_as_known(cut_lineage(slim)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def header_matches(spark: SparkSession, root: str) -> DataFrame:
+    return Y.header_matches(cut_lineage(G.good(_grids(spark, root)).select("source", "headers", "rows", "string_headers")))
+
+
+def footer_detection(spark: SparkSession, root: str) -> DataFrame:
+    return Y.footer_detection(tables.read_captures(spark, root), tables.read_page_sources(spark, root))
+
+
+def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return T.trading_calendar(_grids(spark, root))
+
+
 def json_grid_dump(spark: SparkSession, root: str) -> DataFrame:
     """Write each good grid as a JSON line, partitioned by source and day, and return them."""
     docs = C.json_grid_docs(_grids(spark, root))

@@ -85,10 +85,13 @@ def on_days(table: DataFrame, days: DataFrame, column: str = "snapshot_date", ar
     """``table`` restricted to the dates in ``days``, and to ``around`` days on either side.
 
     The dates become literals of the plan, so only their folders are read.  There is one
-    value per calendar day, so the list stays short.
+    value per calendar day, so the list stays short.  Another partition column than a date
+    works too, without ``around``.
     """
     found = {row[0] for row in days.select(column).distinct().collect()}
-    dates = {day + timedelta(days=n) for day in found if day for n in range(-around, around + 1)}
+    dates = found - {None}
+    if around:
+        dates = {day + timedelta(days=n) for day in dates for n in range(-around, around + 1)}
     keep = F.col(column).isin(sorted(dates))
     return table.filter(keep | F.col(column).isNull() if None in found else keep)
 

@@ -32,6 +32,7 @@ from gridlake.plans import ingest as I
 from gridlake.plans import store
 from gridlake.session import cut_lineage, small_side, temporary_tables
 from gridlake.sources import tables
+from gridlake.streaming.streaks import repair_streaks
 
 DAY = ("source", "snapshot_date")
 
@@ -164,7 +165,8 @@ def refresh_streaks(spark: SparkSession, st: CaptureStore, touched: DataFrame) -
 
 def capture_batch_handler(spark: SparkSession, page_sources: DataFrame, st: CaptureStore,
                           status_counts: bool = False, alerts: bool = False,
-                          streaks: bool = False) -> Callable[[DataFrame, int], None]:
+                          streaks: bool = False,
+                          repaired_streaks: bool = False) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the capture stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -174,6 +176,8 @@ def capture_batch_handler(spark: SparkSession, page_sources: DataFrame, st: Capt
                 refresh_status_counts(spark, st, touched)
             if streaks:
                 refresh_streaks(spark, st, touched)
+            if repaired_streaks:
+                repair_streaks(spark, st, touched, batch_id)
             if alerts:
                 refresh_alerts(spark, st, touched.select(*DAY).distinct())
 
@@ -183,12 +187,13 @@ def capture_batch_handler(spark: SparkSession, page_sources: DataFrame, st: Capt
 def stream_captures(spark: SparkSession, landing: str, page_sources: DataFrame,
                     st: CaptureStore, trigger: str = "availableNow",
                     max_files_per_trigger: int | None = None, status_counts: bool = False,
-                    alerts: bool = False, streaks: bool = False) -> StreamingQuery:
+                    alerts: bool = False, streaks: bool = False,
+                    repaired_streaks: bool = False) -> StreamingQuery:
     """Start the capture stream from ``landing`` into the store ``st``.
 
     The flags choose which derived tables are kept current besides the snapshots.
     """
-    handle = capture_batch_handler(spark, page_sources, st, status_counts, alerts, streaks)
+    handle = capture_batch_handler(spark, page_sources, st, status_counts, alerts, streaks, repaired_streaks)
     return _start(spark, landing, tables.CAPTURES, handle, st.checkpoint, trigger,
                   max_files_per_trigger)
 
