@@ -32,7 +32,7 @@ PROMISE_SCHEMA = T.StructType([
 ])
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("capture_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
-    T.StructField("block", T.LongType()),
+    T.StructField("source", T.StringType()), T.StructField("block", T.LongType()),
 ])
 CLOCK_SCHEMA = T.StructType([T.StructField("judged_to", T.TimestampType())])
 
@@ -95,7 +95,7 @@ def stream_missing_pages(spark: SparkSession, runs: str, captures: str, root: st
         return reader.parquet(folder)
 
     log = read(runs, tables.RUN_LOG, "run_id", "source", "capture_id", "status_code", "ended_at")
-    landed = read(captures, tables.CAPTURES, "capture_id", "received_at")
+    landed = read(captures, tables.CAPTURES, "capture_id", "source", "received_at")
     writer = (log.unionByName(landed, allowMissingColumns=True).writeStream
               .foreachBatch(lambda batch, _: handle_batch(batch, root)).option("checkpointLocation", f"{root}/_checkpoint"))
     return (writer.trigger(availableNow=True) if trigger == "availableNow"
