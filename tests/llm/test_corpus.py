@@ -233,6 +233,29 @@ def test_trusted_words_introduce_unseen_identifiers(spark):
     assert found[5] == "context:16:28" and found[6] == ""
 
 
+def test_secrets_are_found_and_teach_what_introduces_them(spark):
+    # Keys made up for the test: three are assigned, one only follows the same words.
+    texts = [f'set access phrase = "{i}f3ad9c81b7e64d20a5" here' for i in range(4)]
+    texts += ["then access phrase 77ab-40x71 follows", "https://example.org/a1b2c3d4e5f6a7b8c9d0", "x = 12345678901234567890"]
+    found = [r.spans for r in private_data.summarise(private_data.find_private_data(
+        documents(spark, texts))).orderBy("doc_id").collect()]
+    assert found == ["secret:21:40"] * 4 + ["context:19:29", "", ""]
+
+
+def test_everyday_words_are_never_trusted(spark):
+    # Numbers often follow "of", but so does everything else.
+    texts = [f"a list of u{i}@example.com and of many things, of all kinds" for i in range(6)] + ["some of part-40x71"]
+    found = private_data.summarise(private_data.find_private_data(documents(spark, texts)))
+    assert found.filter("doc_id = 6").first().spans == ""
+
+
+def test_the_words_before_a_find_are_taken_whole(spark):
+    text = "one " + "w" * 200 + " - two u@example.com"
+    (found,) = spark.createDataFrame([(text,)], "text string").select(
+        private_data.finds(F.col("text"), private_data.EMAIL)).first()[0]
+    assert found.before == "w" * 200 + " - two "
+
+
 # Models -------------------------------------------------------------------------------------
 
 EN = "the house and the garden were quiet that evening when they came with what was left"
