@@ -21,6 +21,7 @@ from gridlake.operators import legacy as L
 from gridlake.operators import periods as P
 from gridlake.operators import refined as RH
 from gridlake.operators import runs as R
+from gridlake.operators import sketches as S
 from gridlake.operators import trading as T
 from gridlake.operators import grids as G
 from gridlake.operators.records import all_cells, page_columns, page_rows
@@ -324,6 +325,14 @@ def source_overlap(spark: SparkSession, root: str) -> DataFrame:
     return M.source_overlap(snapshots(spark, root))
 
 
+def ticker_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tickers per source and month, merged from daily sketches that are kept as a table."""
+    table = lasting_folder(spark, "derived/sketches") or job_folder(spark, "sketches")
+    S.daily_sketches(snapshots(spark, root)).write.mode("overwrite").parquet(table)
+    month = F.trunc("snapshot_date", "month").alias("month")
+    return S.distinct_tickers(spark.read.parquet(table), "source", month)
+
+
 def current_composition(spark: SparkSession, root: str) -> DataFrame:
     """Each source's most recent day, kept in a table of its own and read back."""
     table = lasting_folder(spark, "derived/current") or job_folder(spark, "current")
