@@ -20,6 +20,8 @@ from gridlake.operators import layouts as Y
 from gridlake.operators import legacy as L
 from gridlake.operators import periods as P
 from gridlake.operators import refined as RH
+from gridlake.operators import replication as X
+from gridlake.operators import restored as W
 from gridlake.operators import runs as R
 from gridlake.operators import sketches as S
 from gridlake.operators import trading as T
@@ -229,6 +231,28 @@ def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
     return T.trading_calendar(_grids(spark, root))
 
 
+def trading_day_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each trading day's own table, kept by source and trading day, and read back."""
+    rows = T.trading_day_history(_grids(spark, root))
+    out = lasting_folder(spark, "derived/trading_days") or job_folder(spark, "trading_days")
+    store.balanced(rows, ("source", "trading_date")).write.mode("overwrite").partitionBy(
+        "source", "trading_date").option("partitionOverwriteMode", "static").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
+
+
+def restore_lost_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate the weights that pages failed to print, and return the estimates.
+
+    The daily tables with the estimates filled in and marked are kept apart from the raw ones.
+    """
+    marked = cut_lineage(W.marked_snapshots(_grids(spark, root)))
+    restored = cut_lineage(W.restore_lost_weights(marked))
+    out = lasting_folder(spark, "derived/restored") or job_folder(spark, "restored")
+    store.balanced(W.with_restored(marked, restored), ("snapshot_date",)).write.mode("overwrite").partitionBy(
+        "snapshot_date").option("partitionOverwriteMode", "static").parquet(out)
+    return restored.drop("row_pos")
+
+
 def json_grid_dump(spark: SparkSession, root: str) -> DataFrame:
     """Write each good grid as a JSON line, partitioned by source and day, and return them."""
     docs = C.json_grid_docs(_grids(spark, root))
@@ -340,6 +364,11 @@ def current_composition(spark: SparkSession, root: str) -> DataFrame:
     return store.read_snapshots(spark, table)
 
 
+def index_replication(spark: SparkSession, root: str) -> DataFrame:
+    """The mix of other indexes that comes closest to each index's current weights."""
+    return X.index_replication(current_composition(spark, root))
+
+
 def weight_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return M.weight_anomalies(snapshots(spark, root))
 

@@ -113,3 +113,67 @@ def test_calendar_weighs_changes_of_all_sources(spark, folder, good):
         expected.append((date, changed, unchanged, None if changed == unchanged else changed > unchanged))
         date += dt.timedelta(days=1)
     assert rows(jobs.trading_calendar(spark, folder)) == sorted(expected, key=repr)
+
+
+def test_tables_stand_under_their_trading_day(spark, folder, good):
+    open_on = {r.calendar_date: r.is_trading_day for r in jobs.trading_calendar(spark, folder).collect()}
+    pages = defaultdict(list)
+    for r in sorted(good, key=lambda r: (r.captured_at, r.capture_id)):
+        pages[r.source].append(r)
+    expected = []
+    for source, shown in pages.items():
+        def other_table(page):
+            return any((r.headers, r.rows) != (page.headers, page.rows)
+                       for r in shown if r.snapshot_date == page.snapshot_date)
+
+        for day in (d for d, is_open in open_on.items() if is_open):
+            following = day + dt.timedelta(days=1)
+            while open_on.get(following) is False:
+                following += dt.timedelta(days=1)
+            a = next((r for r in reversed(shown) if r.snapshot_date <= day), None)
+            b = next((r for r in shown if r.snapshot_date > day), None)
+            table = None
+            if a and b and (a.headers, a.rows) == (b.headers, b.rows) or a and a.snapshot_date == day and other_table(a):
+                table = a
+            elif b and (b.snapshot_date < following or b.snapshot_date == following and other_table(b)):
+                table = b
+            if table:
+                expected += [(source, day, table.capture_id, i) for i in range(len(table.rows))]
+    history = jobs.trading_day_history(spark, folder)
+    assert expected and rows(history.select("source", "trading_date", "capture_id", "row_pos")) == sorted(
+        expected, key=repr)
+    typed = jobs.typed_records(spark, folder).select("capture_id", "row_pos", *[n for n, _, _ in RECORD_COLUMNS])
+    assert history.select(typed.columns).exceptAll(
+        typed.join(history.select("capture_id", "row_pos"), ["capture_id", "row_pos"])).count() == 0
+
+
+def test_lost_weights_are_estimated_from_an_earlier_day(spark, folder):
+    lost_cells = {(r.capture_id, r.row_pos) for r in jobs.parse_number_cells(spark, folder).filter(
+        "header = 'Part. (%)' and is_fallback").collect()}
+    days = defaultdict(dict)
+    for r in sorted(jobs.ingest_captures(spark, folder).collect(), key=lambda r: r.row_pos):
+        if r.code is not None:
+            days[r.source, r.snapshot_date].setdefault(r.code, r)
+
+    def known(r):
+        return r is not None and all(x is not None and 0 < x < math.inf for x in (r.weight_pct, r.theoretical_qty))
+
+    expected = {}
+    for (source, day), codes in days.items():
+        for code, r in codes.items():
+            if r.weight_pct != 0 or (r.capture_id, r.row_pos) not in lost_cells:
+                continue
+            base = max((d for s, d in days if s == source and d < day and known(days[s, d].get(code))), default=None)
+            value = None
+            if base and r.theoretical_qty and 0 < r.theoretical_qty < math.inf:
+                then = days[source, base]
+                both = [(x, then[c]) for c, x in codes.items() if known(x) and known(then.get(c))]
+                at_old_price = [x.theoretical_qty * y.weight_pct / y.theoretical_qty for x, y in both]
+                if both:
+                    value = (r.theoretical_qty * then[code].weight_pct / then[code].theoretical_qty
+                             * sum(x.weight_pct for x, _ in both) / sum(at_old_price))
+            expected[source, day, code] = base, value
+    found = {tuple(r[:3]): tuple(r[3:]) for r in jobs.restore_lost_weights(spark, folder).collect()}
+    assert expected and found.keys() == expected.keys()
+    for key, (base, value) in expected.items():
+        assert found[key] == (base, pytest.approx(value) if value is not None else None)
