@@ -8,8 +8,10 @@ language between two words costs a fixed penalty, so single odd words don't brea
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -52,6 +54,26 @@ def byte_tables() -> tuple[np.ndarray, np.ndarray]:
     return folded, scripts
 
 
+@cache
+def letter_table() -> np.ndarray:
+    """For each code point below 0x20000, whether it is a letter or a mark; the last stands for all beyond."""
+    table = np.array([unicodedata.category(chr(point))[0] in "LM" for point in range(0x20000)])
+    table[-1] = True
+    return table
+
+
+def blank_symbols(raw: np.ndarray, low: np.ndarray) -> None:
+    """Write spaces to ``low`` where ``raw`` (UTF-8) holds quotes, dashes and other symbols beyond ASCII."""
+    for first, last, size in ((0xC0, 0xDF, 2), (0xE0, 0xEF, 3), (0xF0, 0xF7, 4)):
+        at = np.flatnonzero((raw >= first) & (raw <= last))
+        point = (raw[at] & (0x7F >> size)).astype(np.int32)
+        for i in range(1, size):
+            point = point << 6 | raw[at + i] & 0x3F
+        at = at[~letter_table().take(point, mode="clip")]
+        for i in range(size):
+            low[at + i] = 0x20
+
+
 def in_slices(texts: pd.Series, langs: int) -> Iterator[pd.Series]:
     """``texts`` in order, cut so that a slice's arrays stay small whatever the batch holds."""
     size = max(SLICE // max(langs, 4), 1)
@@ -78,6 +100,7 @@ def read_words(texts: pd.Series) -> Words:
     raw = np.frombuffer(b" " + b"  ".join(encoded) + b" ", np.uint8)
     begins = np.cumsum([1, *[len(x) + 2 for x in encoded]])
     low = folded[raw]
+    blank_symbols(raw, low)
     letters = np.flatnonzero(low != 0x20)
     run = low.astype(np.uint32)
     hashed = (run[:-2] << 16 | run[1:-1] << 8 | run[2:]) * np.uint32(0x9E3779B1) >> np.uint32(16)

@@ -128,3 +128,20 @@ def mix(docs: DataFrame, *, tokens: Column | None = None, max_epochs: float = MA
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
     """The rows of :func:`mix` in training order, with the columns of ``docs`` alone."""
     return mix(docs, **options).repartitionByRange("place").sortWithinPartitions("place").select("row.*")
+
+
+def mixture_report(docs: DataFrame, temperature: float = 2.0, budget: float | None = None) -> DataFrame:
+    """Per source of ``docs`` (text, source): tokens, and its share and epochs at a given temperature.
+
+    A token is a run of characters without Unicode white space.  A source's share is its
+    tokens to the power 1 / ``temperature``, scaled so that all add up to 1.  ``epochs`` is how
+    often a mixture of ``budget`` tokens (by default, as many as there are) passes over the
+    source.  A source without tokens has share 0 and no epochs.  A null source is one of its own.
+    """
+    tokens = F.regexp_count(plain(F.col("text")), F.lit(r"\P{IsWhite_Space}+")).cast("long")
+    totals = stored(docs.groupBy("source").agg(F.sum(tokens).alias("tokens")), "totals")
+    weight = F.pow(F.col("tokens").cast("double"), F.lit(1 / temperature))
+    all_tokens, all_weights = totals.agg(F.sum("tokens"), F.sum(weight)).first()
+    share = weight / F.lit(float(all_weights or 1))
+    return totals.select("source", "tokens", share.alias("share"), F.try_divide(
+        share * F.lit(float(all_tokens or 0) if budget is None else float(budget)), F.col("tokens")).alias("epochs"))

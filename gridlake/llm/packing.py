@@ -6,6 +6,9 @@ are.  The planner first matches pieces above a third of the capacity, at most tw
 sequence, each with the longest partner that fits.  Shorter pieces then fill the tightest
 gap that takes them, longest first.  Spark numbers the pieces of each length and looks up
 their places in the plan.
+
+Documents that already stand in training order are packed stretch by stretch instead, so that
+the order lasts and both copies of a repeated document never share a sequence.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from gridlake.llm.text import in_small_batches, plain
 from gridlake.session import stored
@@ -34,6 +38,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces of one length that are numbered together.
 NUMBERED_TOGETHER = 8_192
+# Documents in a row that are packed together when their order is kept.
+STRETCH = 1_024
 
 LONGS = ArrayType(LongType())
 
@@ -126,6 +132,20 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 6)
 
 
+def look_up(plan: np.ndarray, length: np.ndarray, nth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset that ``plan`` gives to the ``nth`` piece (from 0) of each ``length``."""
+    width = int(max(nth.max(initial=0), plan[:, 1].max(initial=0))) + 1
+    row = plan[np.searchsorted(plan[:, 0] * width + plan[:, 1], length * width + nth, "right") - 1]
+    sequence, within = np.divmod(nth - row[:, 1], row[:, 3])
+    return row[:, 4] + sequence, row[:, 5] + within * length
+
+
+def read_ranks(ranks_file: str | None) -> bytes:
+    """The content of ``ranks_file``, by default the one in the folder that TOKENIZER_DIR names."""
+    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as f:
+        return f.read()
+
+
 def pack(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """The place of every piece of every row of ``docs`` (doc_id, text) in token sequences.
 
@@ -140,19 +160,14 @@ def pack(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACIT
     without doc_id are packed like any other.  An empty table gives an empty result; other
     columns are ignored.
     """
-    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as f:
-        ranks = f.read()
-    pieces = stored(cut_documents(docs, ranks, capacity), "pieces")
+    pieces = stored(cut_documents(docs, read_ranks(ranks_file), capacity), "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = plan_sequences(counts, capacity)
-    width = max(counts.values(), default=0) + 1
 
     @F.pandas_udf(StructType([StructField("sequence_id", LongType()), StructField("offset", LongType())]))
     def place(length: pd.Series, nth: pd.Series) -> pd.DataFrame:
-        row = plan[np.searchsorted(plan[:, 0] * width + plan[:, 1], length * width + nth, "right") - 1]
-        sequence, within = np.divmod(nth.to_numpy() - row[:, 1], row[:, 3])
-        return pd.DataFrame({"sequence_id": row[:, 4] + sequence,
-                             "offset": row[:, 5] + within * length.to_numpy()})
+        sequence, offset = look_up(plan, length.to_numpy(), nth.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     groups = sum(counts.values()) // NUMBERED_TOGETHER + 1
     dealt = pieces.withColumn("deal", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
@@ -164,3 +179,87 @@ def pack(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACIT
     placed = numbered.withColumn("place", place("length", F.col("base") + F.col("nth")))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32",
                          "place.sequence_id", "place.offset")
+
+
+def reading_order(docs: DataFrame) -> tuple[Column, Column]:
+    """The file and the row in it that each row of ``docs`` comes from.
+
+    Rows that don't come straight from files have one order, that of their partitions.
+    """
+    try:
+        source = docs.metadataColumn("_metadata")
+        docs.select(source.row_index)
+    except AnalysisException:
+        return F.lit(""), F.monotonically_increasing_id()
+    return source.file_name, source.row_index
+
+
+def plan_stretch(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
+    """``pieces`` (row, doc_id, piece, length) of one stretch with their ``sequence`` and ``offset``.
+
+    The second copy of a document is packed with other second copies, the third with third
+    ones.  Then the sequences are shuffled, as the packing has sorted them by length.
+    """
+    pieces = pieces.sort_values(["row", "piece"], ignore_index=True)
+    copy = pieces.groupby(["doc_id", "piece"], dropna=False).cumcount().where(pieces["doc_id"].notna(), 0)
+    nth = pieces.groupby([copy, "length"]).cumcount()
+    sequence, offset = np.zeros((2, len(pieces)), np.int64)
+    made = 0
+    for _, at in copy.groupby(copy).indices.items():
+        lengths = pieces["length"].to_numpy()[at]
+        plan = plan_sequences(dict(zip(*map(np.ndarray.tolist, np.unique(lengths, return_counts=True)), strict=True)),
+                              capacity)
+        found, offset[at] = look_up(plan, lengths, nth.to_numpy()[at])
+        sequence[at] = made + found
+        made = int(sequence[at].max()) + 1
+    return pieces.assign(sequence=np.random.default_rng(made).permutation(made)[sequence], offset=offset)
+
+
+def pack_in_order(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY,
+                  stretch: int = STRETCH) -> DataFrame:
+    """Token sequences of ``docs`` (doc_id, text) in about the order in which its rows are read.
+
+    Each ``stretch`` of rows in a file is packed by itself, as :func:`pack` packs a table.
+    Reading sequences by ``sequence_id`` (from 0, without gaps) therefore keeps the order to
+    within a stretch, and no sequence holds two rows with the same doc_id.
+
+    Returns doc_id, piece, start, length, ``ids`` (the piece's token ids), sequence_id and
+    offset.  Null and empty texts, special token names and an empty table are treated as in
+    :func:`pack`; rows without doc_id don't count as copies of each other.
+    """
+    ranks = read_ranks(ranks_file)
+
+    @F.pandas_udf(ArrayType(ArrayType(IntegerType())))
+    def cut(texts: pd.Series) -> pd.Series:
+        encode, cuts = encoder(ranks).encode_ordinary, []
+        for text in texts:
+            ids = np.array([*encode(text), SEPARATOR], np.int32)
+            cuts.append(np.split(ids, list(piece_ends(len(ids), capacity))[:-1]))
+        return pd.Series(cuts)
+
+    file, row = reading_order(docs)
+    read = in_small_batches(docs).select("doc_id", file.alias("file"), row.alias("row"),
+                                         cut(plain(F.col("text"))).alias("pieces"))
+    before = F.when(F.col("piece") == 0, 0).otherwise(F.col("first") + (F.col("piece") - 1) * capacity)
+    pieces = stored(read.select("doc_id", "file", "row", F.size(F.get("pieces", F.lit(0))).alias("first"),
+                                F.posexplode("pieces").alias("piece", "ids")).select(
+        "doc_id", "file", "row", "piece", before.cast("long").alias("start"),
+        F.size("ids").cast("long").alias("length"), "ids"), "pieces")
+
+    # Only lengths and places move to the tasks that plan; the ids follow once, by the join.
+    narrow = pieces.select("file", F.floor(F.col("row") / stretch).alias("part"), "row", "doc_id", "piece", "length")
+    planned = stored(narrow.groupBy("file", "part").applyInPandas(
+        lambda pdf: plan_stretch(pdf, capacity), StructType([*narrow.schema, StructField("sequence", LongType()), StructField("offset", LongType())])).drop(
+        "doc_id", "length"), "places")
+    made = planned.groupBy("file", "part").agg((F.max("sequence") + 1).alias("made"))
+    files = made.groupBy("file").agg(F.sum("made").alias("all"))
+    earlier = (Window.unboundedPreceding, -1)
+    # One row per file, then one per stretch of a file.
+    file_base = files.select("file", F.coalesce(F.sum("all").over(
+        Window.orderBy("file").rowsBetween(*earlier)), F.lit(0)).alias("base"))
+    bases = made.join(file_base, "file").select("file", "part", (F.col("base") + F.coalesce(F.sum("made").over(
+        Window.partitionBy("file").orderBy("part").rowsBetween(*earlier)), F.lit(0))).alias("base"))
+    places = planned.join(bases, ["file", "part"]).select(
+        "file", "row", "piece", (F.col("base") + F.col("sequence")).alias("sequence_id"), "offset")
+    return pieces.join(places, ["file", "row", "piece"]).select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")

@@ -30,6 +30,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "row.source", "tokens", "epoch", "block", "place")
 
 
+def corpus_mixture_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every source, and its share and epochs at temperature 2."""
+    return mixing.mixture_report(documents(spark, folder))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     return packing.pack(documents(spark, folder))

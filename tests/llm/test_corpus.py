@@ -93,6 +93,19 @@ def test_entropy_and_budget_bound_the_mixture(spark):
     assert drawn.sum() == pytest.approx(200_000) and -(weights * np.log(weights)).sum() == pytest.approx(0.5, abs=1e-3)
 
 
+def test_report_of_tokens_shares_and_epochs(spark, odd, none):
+    rows = [(1, "one two\u2003three\x1cfour\u200bfive", None, "a", 1, None), (2, None, None, "b", 1, None),
+            (3, " x " * 16, None, "c", 1, None), (4, "y", None, None, 1, None)]
+    report = {r.source: r for r in mixing.mixture_report(spark.createDataFrame(rows, DOCS)).collect()}
+    tokens = {"a": 3, "b": 0, "c": 16, None: 1}
+    whole = sum(n ** 0.5 for n in tokens.values())
+    assert {k: r.tokens for k, r in report.items()} == tokens
+    for k, n in tokens.items():
+        assert report[k].share == pytest.approx(n ** 0.5 / whole)
+        assert report[k].epochs == (pytest.approx(n ** 0.5 / whole * 20 / n) if n else None)
+    assert mixing.mixture_report(none).count() == 0 and mixing.mixture_report(odd).count() == 2
+
+
 # Packing ------------------------------------------------------------------------------------
 
 def test_pieces_rebuild_documents_and_fill_sequences(odd):
@@ -111,6 +124,39 @@ def test_pieces_rebuild_documents_and_fill_sequences(odd):
         assert sum(n for _, n in places) <= 64
 
 
+def test_ordered_packing_keeps_texts_and_parts_copies(spark, odd, none, tmp_path):
+    ranks = packing.read_ranks(None)
+    table = odd.union(documents(spark, [f"text {i % 40} " * (i % 9) for i in range(300)])).withColumn(
+        "doc_id", F.col("doc_id") % 150)
+    table.repartition(3).write.parquet(str(tmp_path / "docs"))
+    for docs in (table, spark.read.parquet(str(tmp_path / "docs"))):
+        rows = packing.pack_in_order(docs, capacity=64, stretch=50).orderBy("sequence_id", "offset").collect()
+        sequences = defaultdict(list)
+        for r in rows:
+            assert len(r.ids) == r.length
+            sequences[r.sequence_id].append(r)
+        assert sorted(sequences) == list(range(len(sequences)))
+        for held in sequences.values():
+            assert [r.offset for r in held] == np.cumsum([0, *[r.length for r in held]])[:-1].tolist()
+            assert held[-1].offset + held[-1].length <= 64
+            assert max(Counter((r.doc_id, r.piece) for r in held if r.doc_id is not None).values(), default=1) == 1
+        whole = Counter(packing.encoder(ranks).decode(r.ids[:-1]) for r in rows if r.piece == 0 and r.ids[-1] == 0)
+        assert whole == Counter(t for t in ((r.text or "") for r in docs.collect())
+                                if len(packing.encoder(ranks).encode_ordinary(t)) < 64)
+    assert packing.pack_in_order(none).count() == 0
+
+
+def test_pipeline_keeps_the_mixed_order(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    rows = corpus_pipeline.run(spark, folder).join(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source"), "doc_id").toPandas()
+    assert rows.groupby(["sequence_id", "doc_id", "piece"]).size().max() == 1
+    assert rows["length"].sum() > 0.95 * packing.CAPACITY * rows["sequence_id"].nunique()
+    late = rows["sequence_id"] > rows["sequence_id"].median()
+    for source, share in rows["source"].value_counts(normalize=True).items():
+        assert abs((rows["source"][late] == source).mean() - share) < 0.1
+
+
 def test_plan_places_every_piece_once_near_the_bound():
     draw = random.Random(3)
     counts = Counter(min(100, int(draw.expovariate(1 / 30)) + 1) for _ in range(5_000))
@@ -274,6 +320,14 @@ def test_mixed_text_is_labelled_in_spans(spark, odd):
     assert language.label(odd, language.learn(labelled.limit(0))).select("label.lang").distinct().count() == 1
 
 
+def test_quotes_and_dashes_never_change_a_language(spark):
+    hindi = "घर और बगीचा उस शाम शांत थे जब वे आए"
+    model = language.learn(spark.createDataFrame([(EN, "en"), (hindi, "hi")], "text string, lang string"))
+    marked = EN.replace("quiet", "“quiet”").replace("when", "— when…").replace("left", "‘left’ 😀left «left»")
+    labels = [r.label for r in language.label(documents(spark, [marked, f"“{hindi}”"]), model).collect()]
+    assert [[s.lang for s in x.spans] for x in labels] == [["en"], ["hi"]]
+
+
 @pytest.mark.parametrize("lang", [None, "en"])
 def test_only_texts_without_a_letter_are_dropped(spark, lang):
     docs = documents(spark, [EN, "é", "12 34", "", None], [(5, DE, lang, None, None, None)])
