@@ -43,8 +43,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents into token sequences."""
-    return packing.pack(docs)
+    """Packs the documents into token sequences, which keep the training order.
+
+    Every text is packed, null and empty ones as a lone separator.
+    """
+    return packing.pack_in_order(docs)
 
 
 STAGES = [
