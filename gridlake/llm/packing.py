@@ -22,6 +22,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from gridlake.llm.text import in_small_batches, plain
-from gridlake.session import stored
+from gridlake.session import small_side, stored
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -39,7 +40,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Pieces of one length that are numbered together.
 NUMBERED_TOGETHER = 8_192
 # Documents in a row that are packed together when their order is kept.
-STRETCH = 1_024
+STRETCH = 512
+# Sequence ids set aside for each stretch.
+MOST_SEQUENCES = 1 << 31
 
 LONGS = ArrayType(LongType())
 
@@ -190,76 +193,74 @@ def reading_order(docs: DataFrame) -> tuple[Column, Column]:
         source = docs.metadataColumn("_metadata")
         docs.select(source.row_index)
     except AnalysisException:
-        return F.lit(""), F.monotonically_increasing_id()
+        # The lower 33 bits of these ids number the rows of a partition.
+        return F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     return source.file_name, source.row_index
 
 
 def plan_stretch(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """``pieces`` (row, doc_id, piece, length) of one stretch with their ``sequence`` and ``offset``.
+    """Sequence (from 0) and offset of the ``pieces`` (doc_id, piece, length) of one stretch.
 
     The second copy of a document is packed with other second copies, the third with third
     ones.  Then the sequences are shuffled, as the packing has sorted them by length.
     """
-    pieces = pieces.sort_values(["row", "piece"], ignore_index=True)
     copy = pieces.groupby(["doc_id", "piece"], dropna=False).cumcount().where(pieces["doc_id"].notna(), 0)
-    nth = pieces.groupby([copy, "length"]).cumcount()
+    nth = pieces.groupby([copy, "length"]).cumcount().to_numpy()
     sequence, offset = np.zeros((2, len(pieces)), np.int64)
     made = 0
-    for _, at in copy.groupby(copy).indices.items():
+    for at in copy.groupby(copy).indices.values():
         lengths = pieces["length"].to_numpy()[at]
-        plan = plan_sequences(dict(zip(*map(np.ndarray.tolist, np.unique(lengths, return_counts=True)), strict=True)),
-                              capacity)
-        found, offset[at] = look_up(plan, lengths, nth.to_numpy()[at])
-        sequence[at] = made + found
+        found, counts = np.unique(lengths, return_counts=True)
+        plan = plan_sequences(dict(zip(found.tolist(), counts.tolist(), strict=True)), capacity)
+        placed, offset[at] = look_up(plan, lengths, nth[at])
+        sequence[at] = made + placed
         made = int(sequence[at].max()) + 1
-    return pieces.assign(sequence=np.random.default_rng(made).permutation(made)[sequence], offset=offset)
+    return pd.DataFrame({"sequence": np.random.default_rng(made).permutation(made)[sequence], "offset": offset})
+
+
+def pack_stretch(docs: pa.Table, encoding: tiktoken.Encoding, capacity: int) -> pa.Table:
+    """The pieces of the ``docs`` (doc_id, text, row, stretch) of one stretch, with ids and places."""
+    docs = docs.sort_by("row")
+    ids = [np.append(encoding.encode_to_numpy(text.as_py(), disallowed_special=()), SEPARATOR).astype(np.int32)
+           for text in docs["text"]]
+    ends = [np.array(piece_ends(len(x), capacity)) for x in ids]
+    starts = np.concatenate([np.append(0, x[:-1]) for x in ends])
+    length = np.concatenate(ends) - starts
+    many = np.array([len(x) for x in ends])
+    piece = np.arange(len(length)) - np.repeat(np.cumsum(many) - many, many)
+    doc_id = docs["doc_id"].take(pa.array(np.repeat(np.arange(len(ids)), many)))
+    places = plan_stretch(pd.DataFrame({"doc_id": doc_id.to_pandas(), "piece": piece, "length": length}), capacity)
+    # Pieces stand one after another, so their ids need no copying.
+    listed = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), np.concatenate(ids))
+    return pa.table({
+        "doc_id": doc_id, "piece": pa.array(piece, pa.int32()), "start": starts, "length": length, "ids": listed,
+        "sequence_id": docs["stretch"][0].as_py() * MOST_SEQUENCES + places["sequence"].to_numpy(),
+        "offset": places["offset"].to_numpy()})
 
 
 def pack_in_order(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY,
                   stretch: int = STRETCH) -> DataFrame:
     """Token sequences of ``docs`` (doc_id, text) in about the order in which its rows are read.
 
-    Each ``stretch`` of rows in a file is packed by itself, as :func:`pack` packs a table.
-    Reading sequences by ``sequence_id`` (from 0, without gaps) therefore keeps the order to
-    within a stretch, and no sequence holds two rows with the same doc_id.
+    Each ``stretch`` of rows in a file is packed by itself, as :func:`pack` packs a table, so a
+    task holds that many texts.  Reading sequences by ``sequence_id`` (which rises with gaps)
+    keeps the order to within a stretch, and no sequence holds two rows with the same doc_id.
 
     Returns doc_id, piece, start, length, ``ids`` (the piece's token ids), sequence_id and
     offset.  Null and empty texts, special token names and an empty table are treated as in
     :func:`pack`; rows without doc_id don't count as copies of each other.
     """
     ranks = read_ranks(ranks_file)
-
-    @F.pandas_udf(ArrayType(ArrayType(IntegerType())))
-    def cut(texts: pd.Series) -> pd.Series:
-        encode, cuts = encoder(ranks).encode_ordinary, []
-        for text in texts:
-            ids = np.array([*encode(text), SEPARATOR], np.int32)
-            cuts.append(np.split(ids, list(piece_ends(len(ids), capacity))[:-1]))
-        return pd.Series(cuts)
-
     file, row = reading_order(docs)
-    read = in_small_batches(docs).select("doc_id", file.alias("file"), row.alias("row"),
-                                         cut(plain(F.col("text"))).alias("pieces"))
-    before = F.when(F.col("piece") == 0, 0).otherwise(F.col("first") + (F.col("piece") - 1) * capacity)
-    pieces = stored(read.select("doc_id", "file", "row", F.size(F.get("pieces", F.lit(0))).alias("first"),
-                                F.posexplode("pieces").alias("piece", "ids")).select(
-        "doc_id", "file", "row", "piece", before.cast("long").alias("start"),
-        F.size("ids").cast("long").alias("length"), "ids"), "pieces")
-
-    # Only lengths and places move to the tasks that plan; the ids follow once, by the join.
-    narrow = pieces.select("file", F.floor(F.col("row") / stretch).alias("part"), "row", "doc_id", "piece", "length")
-    planned = stored(narrow.groupBy("file", "part").applyInPandas(
-        lambda pdf: plan_stretch(pdf, capacity), StructType([*narrow.schema, StructField("sequence", LongType()), StructField("offset", LongType())])).drop(
-        "doc_id", "length"), "places")
-    made = planned.groupBy("file", "part").agg((F.max("sequence") + 1).alias("made"))
-    files = made.groupBy("file").agg(F.sum("made").alias("all"))
-    earlier = (Window.unboundedPreceding, -1)
-    # One row per file, then one per stretch of a file.
-    file_base = files.select("file", F.coalesce(F.sum("all").over(
-        Window.orderBy("file").rowsBetween(*earlier)), F.lit(0)).alias("base"))
-    bases = made.join(file_base, "file").select("file", "part", (F.col("base") + F.coalesce(F.sum("made").over(
-        Window.partitionBy("file").orderBy("part").rowsBetween(*earlier)), F.lit(0))).alias("base"))
-    places = planned.join(bases, ["file", "part"]).select(
-        "file", "row", "piece", (F.col("base") + F.col("sequence")).alias("sequence_id"), "offset")
-    return pieces.join(places, ["file", "row", "piece"]).select(
-        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+    rows = docs.select("doc_id", plain(F.col("text")).alias("text"), file.alias("file"), row.alias("row"))
+    part = F.floor(F.col("row") / stretch)
+    # One row per file: how many stretches the files before it have.
+    before = F.sum("parts").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    files = rows.groupBy("file").agg((F.max(part) + 1).alias("parts")).select(
+        "file", F.coalesce(before, F.lit(0)).alias("before"))
+    dealt = rows.join(small_side(files), "file").select("doc_id", "text", "row", (F.col("before") + part).alias("stretch"))
+    schema = StructType([
+        docs.schema["doc_id"], StructField("piece", IntegerType()), StructField("start", LongType()),
+        StructField("length", LongType()), StructField("ids", ArrayType(IntegerType())),
+        StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return dealt.groupBy("stretch").applyInArrow(lambda table: pack_stretch(table, encoder(ranks), capacity), schema)

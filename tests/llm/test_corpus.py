@@ -135,7 +135,6 @@ def test_ordered_packing_keeps_texts_and_parts_copies(spark, odd, none, tmp_path
         for r in rows:
             assert len(r.ids) == r.length
             sequences[r.sequence_id].append(r)
-        assert sorted(sequences) == list(range(len(sequences)))
         for held in sequences.values():
             assert [r.offset for r in held] == np.cumsum([0, *[r.length for r in held]])[:-1].tolist()
             assert held[-1].offset + held[-1].length <= 64
