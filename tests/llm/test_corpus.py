@@ -209,6 +209,13 @@ def test_anchors_find_all_close_fingerprints(spark):
     assert len(want) > 800 and sorted(found) == sorted(want)
 
 
+def test_visits_to_anchors_are_never_broadcast(spark, tmp_path):
+    # As a stored table, these few fingerprints look small enough to be broadcast with all their visits.
+    spark.range(5_000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.links(spark.read.parquet(str(tmp_path / "prints")))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_copies_form_one_group(spark):
     words = [f"w{i}" for i in range(3_000)]
     changed = " ".join([*words[:1_500], "other", *words[1_501:]])
