@@ -72,3 +72,19 @@ def test_row_cap_keeps_first_rows(spark):
     g = grid_rows(spark, [page(body)], cap=3)[0]
     assert [r[0] for r in g.rows] == ["T0", "T1", "T2"]
     assert g.rows_kept == 5 and g.rows_capped == 3
+
+
+def test_cell_texts_match_a_plain_reading(spark):
+    # Made-up cells: tags, entities, ">" in a quoted value, and every white space at the ends.
+    blanks = " \t\n\x0b\f\r\u00a0\u1680\u2003\u202f\u205f\u3000\u2028\u2029\ufeff"
+    cells = ["1.234,5", f"{blanks}a b{blanks}", blanks, "", "&nbsp;x&nbsp;", "&amp;lt;", "a &lt; b", "<b>x</b> y",
+             '<i title="a > b">z</i>', "\u200bk\u0085", "a<br>b", " </t d> "]
+    want = ["1.234,5", "a b", "", "", "x", "&lt;", "a < b", "x y", "z", "\u200bk\u0085", "ab", ""]
+    found = grid_rows(spark, [page(row(*cells) + FOOT)])
+    assert found[0].rows == [want]
+
+
+def test_pages_are_searched_once_for_nested_tables(spark):
+    captures = spark.createDataFrame([(1, page(FOOT))], "capture_id long, html string")
+    plan = G.extract_table(captures)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
