@@ -88,3 +88,15 @@ def test_pages_are_searched_once_for_nested_tables(spark):
     captures = spark.createDataFrame([(1, page(FOOT))], "capture_id long, html string")
     plan = G.extract_table(captures)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 1
+
+
+def test_tables_are_searched_once_for_rows(spark):
+    captures = spark.createDataFrame([(1, page(FOOT))], "capture_id long, html string")
+    plan = G.extract_table(captures)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("<tr(?=") == 1
+
+
+def test_rows_with_and_without_tags_are_trimmed_alike(spark):
+    # Made-up rows: the first holds neither a tag nor an entity.
+    found = grid_rows(spark, [page(row("\n A1 ", " b  c ", "ON", "", "1") + row(" A2", "<b> d </b>", "PN", "&nbsp;", "2 ") + FOOT)])
+    assert found[0].rows == [["A1", "b  c", "ON", "", "1"], ["A2", "d", "PN", "", "2"]]
