@@ -90,6 +90,27 @@ def test_pages_are_searched_once_for_nested_tables(spark):
     assert plan.count("RLIKE") == 1
 
 
+def test_hidden_text_is_cut_from_the_table_only(spark):
+    captures = spark.createDataFrame([(1, page(FOOT))], "capture_id long, html string")
+    plan = G.extract_table(captures)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract(html" in plan and "regexp_replace(html" not in plan
+
+
+def test_hidden_text_and_late_headers_in_tables(spark):
+    # Made-up pages: cells and end tags in hidden text, tags in capitals, and a header after the cells.
+    pages = [
+        page(row("A1<!---->", "a<!-- <!----><script>'</table>'</script>", "ON", "1", "1<!-- </td><td>2 -->") + FOOT),
+        page(row("A1", "a", "ON", "1", "1") + FOOT + "<tr><TH>Late</TH></tr>"),
+        page(row("A1", "a", "ON", "1", "1") + "<TABLE ></TABLE>" + FOOT),
+        page(FOOT).replace("</table>", "<!-- </table> -->"),
+    ]
+    captures = spark.createDataFrame([*enumerate(pages)], "capture_id int, html string")
+    found = G.extract_table(captures).orderBy("capture_id").collect()
+    assert found[0].rows[0] == ["A1", "a", "ON", "1", "1"] and len(found[0].rows) == 3
+    assert found[1].headers[-1] == "Late" and len(found[1].headers) == 6
+    assert [(f.has_table, f.has_nested) for f in found] == [(True, False), (True, False), (True, True), (False, False)]
+
+
 def test_tables_are_searched_once_for_rows(spark):
     captures = spark.createDataFrame([(1, page(FOOT))], "capture_id long, html string")
     plan = G.extract_table(captures)._jdf.queryExecution().optimizedPlan().toString()
